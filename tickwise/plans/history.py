@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 from tickwise.operators import bars as B
+from tickwise.operators import forecast as FC
 from tickwise.operators import indicators as I
+from tickwise.operators import report as R
 from tickwise.sources import tables
 
 
@@ -141,20 +143,7 @@ def indicator_series(spark: SparkSession, root: str) -> DataFrame:
 
 def technical_snapshot_frame(bars: DataFrame, lookback: int = config.REPORT_LOOKBACK) -> DataFrame:
     """Per ticker, indicators on its newest ``lookback`` bars, newest row kept."""
-    t = B.tail(B.positioned(bars.select(*B.BAR_COLUMNS)), lookback)
-    d = I.add_indicators(t, {"rsi", "macd", "bands"})
-    newest = d.where(F.col("n") == F.col("n_total"))
-    ok = F.col("n_total") >= config.TECHNICAL_MIN_BARS
-
-    def gated(c, name):
-        return F.when(ok, c).alias(name)
-
-    return newest.select(
-        "ticker", F.col("n_total").cast("int").alias("n_bars"), (~ok).alias("insufficient"),
-        gated(F.col("ts"), "ts"), gated(F.col("close"), "close"), gated(F.col("volume"), "volume"),
-        gated(B.intrabar_change(), "change_pct"), gated(F.col("rsi"), "rsi"),
-        gated(F.col("macd"), "macd"), gated(F.col("signal"), "signal"),
-        gated(F.col("upper"), "upper"), gated(F.col("middle"), "middle"), gated(F.col("lower"), "lower"))
+    return R.snapshot(B.tail(B.positioned(bars.select(*B.BAR_COLUMNS)), lookback))
 
 
 def technical_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +161,29 @@ def chart_series_frame(bars: DataFrame, lookback: int = config.CHART_LOOKBACK) -
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard chart table: last 90 bars per ticker, bands and RSI."""
     return chart_series_frame(_history(spark, root))
+
+
+# ------------------------------------------------------------ forecasts
+
+def _positioned_history(spark: SparkSession, root: str) -> DataFrame:
+    return B.positioned(_history(spark, root).select("ticker", "ts", "close"))
+
+
+def forecast_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Dates to predict per forecastable ticker: history plus 30 days."""
+    return FC.calendar(_positioned_history(spark, root)).select("ticker", "ds", "is_future")
+
+
+def forecast_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares linear trend on the forecast calendar."""
+    return FC.linear(_positioned_history(spark, root))
+
+
+def forecast_series(spark: SparkSession, root: str) -> DataFrame:
+    """Trend-plus-seasonality forecast on the forecast calendar."""
+    return FC.seasonal(_positioned_history(spark, root))
+
+
+def forecast_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-day-ahead prediction per ticker with its report line."""
+    return FC.horizon(forecast_series(spark, root))
