@@ -16,7 +16,8 @@ from tickwise.operators import bars as B
 from tickwise.operators import quotes as Q
 from tickwise.operators import sentiment as S
 from tickwise.operators import watchlist as W
-from tickwise.sources import payloads, tables
+from tickwise.session import run_dir
+from tickwise.sources import payloads, sinks, tables
 
 
 # ------------------------------------------------------------ watchlists
@@ -118,8 +119,9 @@ def _alert_requests(spark: SparkSession, root: str, need_email: bool) -> DataFra
     return W.watchlists(req)
 
 
-def alert_outbox_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Addressed alert messages of every real-time request (time order)."""
+def alert_messages_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Addressed alert messages of every real-time request with recipients,
+    each alerting on moves of at least its own threshold (time order)."""
     watch = _alert_requests(spark, root, need_email=True)
     pairs = A.time_ordered_pairs(Q.resolved_quotes(tables.quote_polls(spark, root)))
     hits = A.alert_texts(A.request_alerts(watch, pairs))
@@ -129,7 +131,7 @@ def alert_outbox_frame(spark: SparkSession, root: str) -> DataFrame:
                     A.recipients("email_to").alias("recipients"), "subject", "text_body", "change_pct"))
 
 
-def realtime_alerts_frame(spark: SparkSession, root: str) -> DataFrame:
+def realtime_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of every real-time request in arrival order, late polls ignored."""
     watch = _alert_requests(spark, root, need_email=False)
     pairs = A.arrival_pairs(Q.resolved_quotes(tables.quote_polls(spark, root)))
@@ -191,3 +193,11 @@ def sentiment_alerts(spark: SparkSession, root: str) -> DataFrame:
 def latest_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, its current feed's sentiment and report line."""
     return S.latest_sentiment(tables.news_feeds(spark, root), _lexicon(spark, root))
+
+
+def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
+    """Append the requests' alert messages to the outbox, skipping message ids
+    already there, and return the outbox."""
+    path = outbox or run_dir(spark, "alert_outbox") + "/outbox"
+    sinks.append_outbox(spark, alert_messages_for_requests(spark, root), path)
+    return sinks.read_outbox(spark, path)
