@@ -1,4 +1,4 @@
-"""Headline polarity against a sentiment lexicon, as one column expression.
+"""Headline polarity against a sentiment lexicon, as column expressions.
 
 Rules: lower-case the title and split it into maximal runs of Unicode
 letters.  Every token that is a *polarity* word contributes its value,
@@ -9,8 +9,9 @@ before that intensifier, is a negator.  Each contribution is clamped to
 and NULL when the title is NULL.
 
 The lexicon is a small fixed word list.  It is checked against a size bound
-and turned into two literal maps, so scoring runs row by row inside the JVM
-with no join and no shuffle.
+and turned into one literal map word -> (kind, value), so scoring runs row by
+row inside the JVM with no join and no shuffle.  Each title is tokenized once
+and each token looked up once; the lookups are then read by position.
 """
 
 from __future__ import annotations
@@ -26,56 +27,69 @@ TOKEN = r"\p{L}+"
 
 @dataclass(frozen=True)
 class Lexicon:
-    kinds: Column    # map<word, kind>
-    values: Column   # map<word, value>
+    entries: Column   # map<word, struct<kind: string, value: double>>
 
 
 def load_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Lexicon:
-    """Read a (word, kind, value) table into literal maps after a size check."""
-    rows = lexicon.select("word", "kind", "value").where(F.col("word").isNotNull()) \
-                  .limit(max_words + 1).collect()
+    """Read a (word, kind, value) table into a literal map after a size check."""
+    rows = (lexicon.select("word", "kind", "value").where(F.col("word").isNotNull())
+            .limit(max_words + 1).collect())
     if len(rows) > max_words:
-        raise ValueError(f"lexicon exceeds {max_words} words; score with a join instead")
-    kinds, values = [], []
-    for r in sorted(rows, key=lambda r: r["word"]):
-        kinds += [F.lit(r["word"]), F.lit(r["kind"])]
-        values += [F.lit(r["word"]), F.lit(float(r["value"]))]
+        raise ValueError(f"lexicon exceeds {max_words} words")
     if not rows:
-        empty_k = F.create_map().cast("map<string,string>")
-        empty_v = F.create_map().cast("map<string,double>")
-        return Lexicon(empty_k, empty_v)
-    return Lexicon(F.create_map(*kinds), F.create_map(*values))
+        return Lexicon(F.create_map().cast("map<string,struct<kind:string,value:double>>"))
+    pairs = []
+    for r in sorted(rows, key=lambda r: r["word"]):
+        pairs += [F.lit(r["word"]),
+                  F.struct(F.lit(r["kind"]).alias("kind"), F.lit(float(r["value"])).alias("value"))]
+    return Lexicon(F.create_map(*pairs))
 
 
 def tokens(title: Column) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(TOKEN), 0)
 
 
-def polarity(title: Column, lex: Lexicon) -> Column:
-    """Polarity of ``title`` in [-1, 1] (see module doc)."""
-    toks = tokens(title)
+def lookups(toks: Column, lex: Lexicon) -> Column:
+    """Per token its lexicon entry (NULL when the word is not in the lexicon)."""
+    return F.transform(toks, lambda t: F.try_element_at(lex.entries, t))
 
-    def kind(t):
-        return F.try_element_at(lex.kinds, t)
 
-    def value(t):
-        return F.try_element_at(lex.values, t)
+def _mean(values: Column, empty: Column) -> Column:
+    """Mean of a double array in one pass; ``empty`` when it has no element."""
+    acc0 = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("c"))
+    return F.aggregate(values, acc0,
+                       lambda a, v: F.struct((a["s"] + v).alias("s"), (a["c"] + 1).alias("c")),
+                       lambda a: F.when(a["c"] == 0, empty).otherwise(a["s"] / a["c"]))
 
-    def contribution(t, i):
-        p1, p2 = F.get(toks, i - 1), F.get(toks, i - 2)
-        k1, k2 = kind(p1), kind(p2)
-        boost = F.when(k1 == "intensifier", value(p1)).otherwise(F.lit(1.0))
-        neg = (F.when(k1 == "negator", value(p1))
-               .when((k1 == "intensifier") & (k2 == "negator"), value(p2))
+
+def score_lookups(lk: Column) -> Column:
+    """Polarity of a title from its token lookups (a column or lambda variable)."""
+    def contribution(e, i):
+        p1, p2 = F.get(lk, i - 1), F.get(lk, i - 2)
+        boost = F.when(p1["kind"] == "intensifier", p1["value"]).otherwise(F.lit(1.0))
+        neg = (F.when(p1["kind"] == "negator", p1["value"])
+               .when((p1["kind"] == "intensifier") & (p2["kind"] == "negator"), p2["value"])
                .otherwise(F.lit(1.0)))
-        raw = value(t) * boost * neg
-        return F.when(kind(t) == "polarity", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+        raw = e["value"] * boost * neg
+        return F.when(e["kind"] == "polarity", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+
+    parts = F.filter(F.transform(lk, contribution), lambda s: s.isNotNull())
+    return _mean(parts, F.lit(0.0))
 
-    scores = F.filter(F.transform(toks, contribution), lambda s: s.isNotNull())
-    mean = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s) / F.size(scores)
-    return (F.when(title.isNull(), F.lit(None).cast("double"))
-            .when(F.size(scores) == 0, F.lit(0.0))
-            .otherwise(mean))
+
+def with_polarity(df: DataFrame, title: str, lex: Lexicon, out: str = "polarity") -> DataFrame:
+    """Add the polarity of column ``title``; tokens are looked up in a
+    separate projection so they are computed once."""
+    staged = df.withColumn("_lk", lookups(tokens(F.col(title)), lex))
+    scored = staged.withColumn(out, F.when(F.col(title).isNull(), F.lit(None).cast("double"))
+                               .otherwise(score_lookups(F.col("_lk"))))
+    return scored.drop("_lk")
+
+
+def polarity(title: Column, lex: Lexicon) -> Column:
+    """Polarity of ``title`` as a single expression (for small inputs)."""
+    per = F.transform(F.array(lookups(tokens(title), lex)), lambda lk: score_lookups(lk))
+    return F.when(title.isNull(), F.lit(None).cast("double")).otherwise(F.element_at(per, 1))
 
 
 def feed_score(items: Column, lex: Lexicon, first: int) -> tuple[Column, Column]:
@@ -84,7 +98,6 @@ def feed_score(items: Column, lex: Lexicon, first: int) -> tuple[Column, Column]
     the rest, NULL when none remain."""
     kept = F.filter(F.slice(F.coalesce(items, F.array()), 1, first),
                     lambda x: x["title"].isNotNull() & (x["title"] != ""))
-    n = F.size(kept)
-    total = F.aggregate(F.transform(kept, lambda x: polarity(x["title"], lex)), F.lit(0.0),
-                        lambda acc, s: acc + s)
-    return n.cast("int"), F.when(n > 0, total / n)
+    looked = F.transform(kept, lambda x: lookups(tokens(x["title"]), lex))
+    scores = F.transform(looked, lambda lk: score_lookups(lk))
+    return F.size(kept).cast("int"), _mean(scores, F.lit(None).cast("double"))

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 from tickwise.functions import columns as C
-from tickwise.functions.polarity import Lexicon, feed_score, polarity
+from tickwise.functions.polarity import Lexicon, feed_score, with_polarity
 from tickwise.sources.payloads import explode_news, news_items
 
 
 def headline_polarity(feeds: DataFrame, lex: Lexicon) -> DataFrame:
     """Every news item with its title's polarity."""
-    items = explode_news(feeds)
-    return items.select("fetch_id", "pos", "ticker", "title",
-                        polarity(F.col("title"), lex).alias("polarity"))
+    items = explode_news(feeds).select("fetch_id", "pos", "ticker", "title")
+    return with_polarity(items, "title", lex)
 
 
 def feed_scores(feeds: DataFrame, lex: Lexicon, first: int = config.SENTIMENT_ITEMS) -> DataFrame:

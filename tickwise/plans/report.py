@@ -8,6 +8,7 @@ a fresh folder inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tickwise.operators import sentiment as S
 from tickwise.operators import watchlist as W
 from tickwise.operators.asof import latest_at_or_before
 from tickwise.plans.history import chart_series_frame, technical_snapshot_frame
-from tickwise.session import run_dir
+from tickwise.session import materialize, run_dir
 from tickwise.sources import history, sinks, tables
 
 NO_FEED_LINE = "Neutral 😐 | Score: N/A"
@@ -48,12 +49,16 @@ def format_analysis_frame(bars: DataFrame, feeds: DataFrame, lexicon) -> DataFra
     return snap.join(sent, "ticker", "left").select("ticker", R.analysis_block(line).alias("block"))
 
 
-def symbol_report_frame(requests: DataFrame, bars: DataFrame, quotes: DataFrame, feeds: DataFrame,
-                        lexicon) -> DataFrame:
+def symbol_report_frame(requests: DataFrame, positioned: DataFrame, quotes: DataFrame,
+                        scores: DataFrame) -> DataFrame:
     """One row per (request, fetched ticker): quote, sentiment, technical
     snapshot, forecast and alert, each as of the request.  Every part is a
-    left join, so a missing part never drops a ticker."""
-    positioned = B.positioned(bars.select(*B.BAR_COLUMNS))
+    left join, so a missing part never drops a ticker.
+
+    ``positioned`` is the numbered bar history, ``quotes`` the resolved polls
+    and ``scores`` the per-feed sentiment scores; each is read by several
+    branches, so callers pass materialized tables.
+    """
     batch = fetched_batch(W.watchlists(requests), positioned)
     keys = ["request_id", "pos"]
 
@@ -61,8 +66,7 @@ def symbol_report_frame(requests: DataFrame, bars: DataFrame, quotes: DataFrame,
         *keys, "price", F.col("change_pct").alias("quote_change_pct"), "arrow",
         F.col("line").alias("price_line"))
 
-    scored = S.feed_scores(feeds, lexicon)
-    sent = latest_at_or_before(batch, scored, key="ticker", left_keys=keys, left_time="requested_at",
+    sent = latest_at_or_before(batch, scores, key="ticker", left_keys=keys, left_time="requested_at",
                                right_time="fetched_at", right_tiebreak="fetch_id", right_values=["score"])
     sent = sent.select(
         *keys, F.col("score").alias("sentiment_score"), S.label(F.col("score")).alias("sentiment_label"),
@@ -125,25 +129,39 @@ def report_messages(requests: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 class _Inputs:
-    """The landed tables of one folder, read once per job."""
+    """The landed tables of one folder and the shared intermediates a report
+    job reads in several branches, each materialized once on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.requests = tables.run_requests(spark, root)
         self.downloads = tables.bar_downloads(spark, root)
-        self.quotes = Q.resolved_quotes(tables.quote_polls(spark, root))
+        self.polls = tables.quote_polls(spark, root)
         self.feeds = tables.news_feeds(spark, root)
         self.lexicon = load_lexicon(tables.sentiment_lexicon(spark, root))
 
+    @cached_property
     def bars(self) -> DataFrame:
-        return B.bar_history(self.downloads)
+        return materialize(B.bar_history(self.downloads).select(*B.BAR_COLUMNS))
+
+    @cached_property
+    def positioned(self) -> DataFrame:
+        return materialize(B.positioned(self.bars))
+
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return materialize(Q.resolved_quotes(self.polls))
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return materialize(S.feed_scores(self.feeds, self.lexicon))
 
-    def symbols(self, bars: DataFrame | None = None) -> DataFrame:
-        return symbol_report_frame(self.requests, self.bars() if bars is None else bars, self.quotes,
-                                   self.feeds, self.lexicon)
+    def symbols(self, positioned: DataFrame | None = None) -> DataFrame:
+        return symbol_report_frame(self.requests, self.positioned if positioned is None else positioned,
+                                   self.quotes, self.scores)
 
-    def documents(self, bars: DataFrame | None = None) -> DataFrame:
-        return report_document_frame(self.requests, self.symbols(bars))
+    def documents(self, positioned: DataFrame | None = None) -> DataFrame:
+        return report_document_frame(self.requests, self.symbols(positioned))
 
 
 # ------------------------------------------------------------ jobs
@@ -151,13 +169,13 @@ class _Inputs:
 def format_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, the report's sentiment and technical text block."""
     i = _Inputs(spark, root)
-    return format_analysis_frame(i.bars(), i.feeds, i.lexicon)
+    return format_analysis_frame(i.bars, i.feeds, i.lexicon)
 
 
 def report_price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the LIVE PRICES lines of its fetched tickers, by ticker."""
     i = _Inputs(spark, root)
-    batch = fetched_batch(W.watchlists(i.requests), B.positioned(i.bars().select("ticker", "ts")))
+    batch = fetched_batch(W.watchlists(i.requests), i.positioned)
     lines = Q.format_quote_cells(Q.quote_board(batch, i.quotes))
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy("ticker"))
     return lines.select("request_id", rank.cast("int").alias("rank"), "ticker", "line")
@@ -228,7 +246,7 @@ def daily_report_run(spark: SparkSession, root: str, workdir: str | None = None)
     base = workdir or run_dir(spark, "daily_report")
     i = _Inputs(spark, root)
     history.load_downloads(spark, i.downloads, f"{base}/history")
-    stored = history.read_history(spark, f"{base}/history")
+    stored = materialize(B.positioned(history.read_history(spark, f"{base}/history")))
     docs = i.documents(stored).select("request_id", "requested_at", "title", "n_symbols",
                                       "text_body", "html_body")
     sinks.write_archive(docs, f"{base}/archive")

@@ -58,3 +58,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet under the checkpoint folder and continue
+    from the written table.
+
+    Used where one job reads the same intermediate table in several branches:
+    the branches then scan the stored copy (with column pruning and filter
+    push-down) instead of recomputing it, the lineage is cut, and the copy
+    survives the loss of the executors that made it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "materialized")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

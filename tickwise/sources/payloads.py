@@ -25,9 +25,13 @@ def quote_fields(payload: str = "payload") -> list[Column]:
 
 
 def parse_quotes(polls: DataFrame) -> DataFrame:
-    """Quote polls, one row per poll_id, with the four fields extracted."""
-    return (polls.dropDuplicates(["poll_id"])
-            .select("poll_id", "ticker", "polled_at", *quote_fields()))
+    """Quote polls, one row per poll_id, with the four fields extracted.
+
+    Copies of a poll are identical, so the payload is parsed first and only the
+    small typed rows take part in the de-duplicating shuffle.
+    """
+    return (polls.select("poll_id", "ticker", "polled_at", *quote_fields())
+            .dropDuplicates(["poll_id"]))
 
 
 def news_items(payload: str = "payload") -> Column:
