@@ -78,13 +78,27 @@ def with_blocks(df: DataFrame, halo: int, block_rows: int,
 
 
 def previous_in_key(df: DataFrame, key, order: Sequence, bucket: Column,
-                    values: Sequence[str], prefix: str = "prev_",
-                    block_rows: int = 1 << 16) -> DataFrame:
+                    values: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<v>``: the value of the previous row of the same key in
-    ``order`` (NULL on the key's first row), without a per-key task."""
+    ``order`` (NULL on the key's first row), without a per-key task.
+
+    Inside a (key, bucket) slice ``lag`` finds the previous row; the first row
+    of a slice takes the last row of the key's most recent earlier slice,
+    found by a window over one summary row per slice.  The rows are shuffled
+    once, on (key, bucket), for both the window and the join.
+    """
     keys = _keys(key)
-    d = with_blocks(with_position(df, keys, order, bucket, "_n", "_ntot"), 1, block_rows, "_n", "_ntot")
-    w = Window.partitionBy(*keys, BLOCK_COLUMN).orderBy("_n")
+    d = df.withColumn("_bkt", bucket)
+    inner = Window.partitionBy(*keys, "_bkt").orderBy(*order)
+    order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    last = (d.groupBy(*keys, "_bkt")
+            .agg(F.max_by(F.struct(*values), order_key).alias("_last")))
+    carry = last.select(*keys, "_bkt", F.lag("_last").over(
+        Window.partitionBy(*keys).orderBy("_bkt")).alias("_carry"))
+    d = d.withColumn("_first", F.row_number().over(inner) == 1)
+    for v in values:
+        d = d.withColumn("_lag_" + v, F.lag(v).over(inner))
+    d = d.join(carry, [*keys, "_bkt"])
     for v in values:
-        d = d.withColumn(prefix + v, F.lag(v).over(w))
-    return d.where(F.col(CORE_COLUMN)).drop(BLOCK_COLUMN, CORE_COLUMN, "_n", "_ntot")
+        d = d.withColumn(prefix + v, F.when(F.col("_first"), F.col("_carry")[v]).otherwise(F.col("_lag_" + v)))
+    return d.drop("_bkt", "_first", "_carry", *["_lag_" + v for v in values])
