@@ -89,7 +89,7 @@ def add_indicators(df: DataFrame, include: Iterable[str] = ALL, *, key: Sequence
                    rsi_window: int = config.RSI_WINDOW, bb_window: int = config.BB_WINDOW,
                    bb_k: float = config.BB_K, ema_spans: Sequence[int] = (config.MACD_FAST, config.MACD_SLOW),
                    macd_spans: Sequence[int] = (config.MACD_FAST, config.MACD_SLOW, config.MACD_SIGNAL),
-                   ) -> DataFrame:
+                   max_block_rows: int | None = None) -> DataFrame:
     """Add the requested indicator columns.
 
     delta, gain, loss   close-to-close change and its parts (0 on bar 1)
@@ -98,12 +98,16 @@ def add_indicators(df: DataFrame, include: Iterable[str] = ALL, *, key: Sequence
     upper, middle, lower  Bollinger bands: middle ± ``bb_k``·std
     ema_<s>             EMA of close for each span in ``ema_spans``
     macd, signal        EMA(fast) - EMA(slow) and its EMA(signal)
+
+    ``max_block_rows`` caps the block size (more, smaller tasks per ticker).
     """
     include = frozenset(include)
     unknown = include - ALL
     if unknown:
         raise ValueError(f"unknown indicators: {sorted(unknown)}")
     halo, block = _layout(include, rsi_window, bb_window, ema_spans, macd_spans)
+    if max_block_rows:
+        block = min(block, max_block_rows)
     keys = list(key)
     d = with_blocks(df, halo, block, n, total)
     part = [*keys, BLOCK_COLUMN]
