@@ -16,7 +16,7 @@ from tickwise.operators import bars as B
 from tickwise.operators import quotes as Q
 from tickwise.operators import sentiment as S
 from tickwise.operators import watchlist as W
-from tickwise.session import run_dir
+from tickwise.session import materialize, run_dir
 from tickwise.sources import payloads, sinks, tables
 
 
@@ -123,7 +123,7 @@ def alert_messages_for_requests(spark: SparkSession, root: str) -> DataFrame:
     """Addressed alert messages of every real-time request with recipients,
     each alerting on moves of at least its own threshold (time order)."""
     watch = _alert_requests(spark, root, need_email=True)
-    pairs = A.time_ordered_pairs(Q.resolved_quotes(tables.quote_polls(spark, root)))
+    pairs = materialize(A.time_ordered_pairs(Q.resolved_quotes(tables.quote_polls(spark, root))))
     hits = A.alert_texts(A.request_alerts(watch, pairs))
     emails = watch.select("request_id", "email_to").distinct()
     return (hits.join(emails, "request_id")
@@ -134,7 +134,7 @@ def alert_messages_for_requests(spark: SparkSession, root: str) -> DataFrame:
 def realtime_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of every real-time request in arrival order, late polls ignored."""
     watch = _alert_requests(spark, root, need_email=False)
-    pairs = A.arrival_pairs(Q.resolved_quotes(tables.quote_polls(spark, root)))
+    pairs = materialize(A.arrival_pairs(Q.resolved_quotes(tables.quote_polls(spark, root))))
     hits = A.alert_texts(A.request_alerts(watch, pairs))
     emails = watch.select("request_id", "email_to").distinct()
     return (hits.join(emails, "request_id")
