@@ -59,22 +59,21 @@ def with_blocks(df: DataFrame, halo: int, block_rows: int,
     """Assign rows to blocks of ``block_rows`` positions and add halo copies.
 
     Every row is kept once with ``_core`` true in block ``(n-1) // block_rows``.
-    A row is also copied, with ``_core`` false, into each later block whose
+    A row is also emitted, with ``_core`` false, into each later block whose
     ``halo`` leading positions it falls in.  Windows partitioned by
     (key, ``_blk``) and ordered by ``n`` then see ``halo`` earlier rows in front
-    of each core row; keep only ``_core`` rows afterwards.
+    of each core row; keep only ``_core`` rows afterwards.  One ``explode``
+    makes both, so the input is read once.
     """
     pos = F.col(n) - 1
-    blk = F.floor(pos / F.lit(block_rows))
-    core = df.withColumn(BLOCK_COLUMN, blk).withColumn(CORE_COLUMN, F.lit(True))
+    own = F.floor(pos / F.lit(block_rows))
     if halo <= 0:
-        return core
+        return df.withColumn(BLOCK_COLUMN, own).withColumn(CORE_COLUMN, F.lit(True))
     reach = F.least(F.floor((pos + halo) / F.lit(block_rows)),
                     F.floor((F.col(total) - 1) / F.lit(block_rows)))
-    copies = (df.where(reach > blk)
-              .withColumn(BLOCK_COLUMN, F.explode(F.sequence(blk + 1, reach)))
-              .withColumn(CORE_COLUMN, F.lit(False)))
-    return core.unionByName(copies)
+    out = df.withColumn("_own", own).withColumn(
+        BLOCK_COLUMN, F.explode(F.sequence(F.col("_own"), F.greatest(F.col("_own"), reach))))
+    return out.withColumn(CORE_COLUMN, F.col(BLOCK_COLUMN) == F.col("_own")).drop("_own")
 
 
 def previous_in_key(df: DataFrame, key, order: Sequence, bucket: Column,
