@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise import config
 from tickwise.functions import columns as C
 from tickwise.functions.polarity import Lexicon, feed_score, with_polarity
-from tickwise.sources.payloads import explode_news, news_items
+from tickwise.sources.payloads import explode_news, news_items, spread
 
 
 def headline_polarity(feeds: DataFrame, lex: Lexicon) -> DataFrame:
@@ -20,7 +20,7 @@ def headline_polarity(feeds: DataFrame, lex: Lexicon) -> DataFrame:
 def feed_scores(feeds: DataFrame, lex: Lexicon, first: int = config.SENTIMENT_ITEMS) -> DataFrame:
     """One row per feed: n_scored and score (see ``feed_score``).  Row-local."""
     n, score = feed_score(news_items(), lex, first)
-    return feeds.select("fetch_id", "ticker", "fetched_at", n.alias("n_scored"), score.alias("score"))
+    return spread(feeds).select("fetch_id", "ticker", "fetched_at", n.alias("n_scored"), score.alias("score"))
 
 
 def label(score: Column, threshold: float = config.SENTIMENT_THRESHOLD) -> Column:

@@ -24,13 +24,28 @@ def quote_fields(payload: str = "payload") -> list[Column]:
             p["regularMarketChangePercent"].alias("change_pct")]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the cluster's default parallelism.
+
+    JSON parsing is CPU-bound; a table stored in few large row groups would
+    otherwise parse in a handful of tasks.  Scans that already have enough
+    splits, as large tables do, are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def parse_quotes(polls: DataFrame) -> DataFrame:
     """Quote polls, one row per poll_id, with the four fields extracted.
 
     Copies of a poll are identical, so the payload is parsed first and only the
     small typed rows take part in the de-duplicating shuffle.
     """
-    return (polls.select("poll_id", "ticker", "polled_at", *quote_fields())
+    return (spread(polls).select("poll_id", "ticker", "polled_at", *quote_fields())
             .dropDuplicates(["poll_id"]))
 
 
@@ -50,7 +65,7 @@ def explode_news(feeds: DataFrame, limit: int | None = None) -> DataFrame:
     items = news_items()
     if limit is not None:
         items = F.slice(items, 1, limit)
-    exploded = feeds.select("fetch_id", "ticker", "fetched_at",
+    exploded = spread(feeds).select("fetch_id", "ticker", "fetched_at",
                             F.posexplode(items).alias("_i", "item"))
     return exploded.select(
         "fetch_id", (F.col("_i") + 1).cast("int").alias("pos"), "ticker", "fetched_at",
