@@ -119,5 +119,10 @@ def arrow(change) -> Column:
     return F.when(c > 0, F.lit(UP)).when(c < 0, F.lit(DOWN)).otherwise(F.lit(FLAT))
 
 
+def utc_text(ts, fmt: str) -> Column:
+    """Render an instant as UTC wall-clock text, whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(col(ts), F.current_timezone()), fmt)
+
+
 def or_na(text: Column) -> Column:
     return F.coalesce(text, F.lit("N/A"))

@@ -168,3 +168,27 @@ def key_conflicts(rows: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
             .where(F.col("n_versions") >= 2))
+
+
+# Trading week per exchange as Spark day-of-week numbers (1 = Sunday ... 7 = Saturday).
+SUNDAY_TO_THURSDAY_EXCHANGES = ("CAI", "SAU")
+
+
+def coverage_gaps(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Exchange trading days between a ticker's first and last bar that have
+    no bar.  CAI and SAU trade Sunday to Thursday, the others Monday to
+    Friday; exchange holidays are not known, so they show up as gaps too.
+
+    Each ticker's span is expanded into its calendar days (bounded by the
+    calendar, not by the data) and anti-joined with the bars on (ticker, day).
+    """
+    days = bars.select("ticker", F.to_date("ts").alias("day"))
+    span = days.groupBy("ticker").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    week = F.when(F.col("exchange").isin(*SUNDAY_TO_THURSDAY_EXCHANGES), F.array(*[F.lit(i) for i in (1, 2, 3, 4, 5)])) \
+        .otherwise(F.array(*[F.lit(i) for i in (2, 3, 4, 5, 6)]))
+    expected = (span.join(listings.select("ticker", "exchange"), "ticker")
+                .select("ticker", "exchange", week.alias("_week"),
+                        F.explode(F.sequence("first_day", "last_day")).alias("day"))
+                .where(F.array_contains("_week", F.dayofweek("day"))))
+    return (expected.join(days, ["ticker", "day"], "left_anti")
+            .select("ticker", "exchange", "day", F.date_format("day", "EEEE").alias("weekday")))

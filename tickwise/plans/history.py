@@ -187,3 +187,8 @@ def forecast_series(spark: SparkSession, root: str) -> DataFrame:
 def forecast_horizon(spark: SparkSession, root: str) -> DataFrame:
     """The 30-day-ahead prediction per ticker with its report line."""
     return FC.horizon(forecast_series(spark, root))
+
+
+def bar_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days inside each ticker's landed span that have no complete bar."""
+    return B.coverage_gaps(_history(spark, root), tables.listings(spark, root))

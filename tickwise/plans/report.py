@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import config
+from tickwise.functions.columns import utc_text
 from tickwise.functions.polarity import load_lexicon
 from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
@@ -102,7 +103,7 @@ def report_document_frame(requests: DataFrame, symbols: DataFrame, zone_label: s
         R.ordered_join(F.col("forecast_line"), F.col("ticker"), "\n").alias("_forecasts"),
         R.ordered_join(F.col("sentiment_alert"), F.col("ticker"), "\n").alias("_alerts"))
     docs = requests.select("request_id", "requested_at").join(sections, "request_id", "left")
-    title = F.concat(F.date_format("requested_at", "yyyy-MM-dd HH:mm"), F.lit(" " + zone_label))
+    title = F.concat(utc_text("requested_at", "yyyy-MM-dd HH:mm"), F.lit(" " + zone_label))
     prices = F.coalesce(F.col("_prices"), F.lit(""))
     text = F.concat(
         F.lit("Stock Report ─ "), title, F.lit("\n\nLIVE PRICES:\n"),
@@ -124,7 +125,7 @@ def report_messages(requests: DataFrame, documents: DataFrame) -> DataFrame:
     return documents.join(emailed, "request_id").select(
         F.concat(F.lit("report-"), F.col("request_id").cast("string")).alias("message_id"),
         "request_id", A.recipients("email_to", drop_empty=True).alias("recipients"),
-        F.concat(F.lit("Stock Report "), F.date_format("requested_at", "yyyy-MM-dd HH:mm")).alias("subject"),
+        F.concat(F.lit("Stock Report "), utc_text("requested_at", "yyyy-MM-dd HH:mm")).alias("subject"),
         F.col("requested_at").alias("sent_date"), "text_body", "html_body")
 
 
