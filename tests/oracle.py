@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from pathlib import Path
 
@@ -36,6 +37,9 @@ def run_sql(root: str, name: str) -> pd.DataFrame:
 
 
 def _norm(s: pd.Series) -> pd.Series:
+    first = s.dropna().iloc[0] if s.notna().any() else None
+    if isinstance(first, dt.date) and not isinstance(first, dt.datetime):
+        s = pd.to_datetime(s)
     if pd.api.types.is_datetime64_any_dtype(s):
         if getattr(s.dt, "tz", None) is not None:
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
