@@ -14,6 +14,7 @@ from tickwise.operators import bars as B
 from tickwise.operators import forecast as FC
 from tickwise.operators import indicators as I
 from tickwise.operators import report as R
+from tickwise.session import materialize
 from tickwise.sources import tables
 
 
@@ -21,6 +22,12 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return B.bar_history(tables.bar_downloads(spark, root))
 
 
+def _stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """B written once, for jobs that read it in two passes (numbering and
+    values): the raw downloads are then scanned a single time."""
+    return materialize(_history(spark, root).select(*B.BAR_COLUMNS))
+
+
 def bars_conform(spark: SparkSession, root: str) -> DataFrame:
     """Every landed row projected onto the history columns, repeats kept."""
     return B.conform(tables.bar_downloads(spark, root))
@@ -64,7 +71,7 @@ def distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_close_series(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's close series as (ds, y), numbered oldest first."""
-    return B.close_series(_history(spark, root)).select("ticker", "ds", "y", "n")
+    return B.close_series(_stored_history(spark, root)).select("ticker", "ds", "y", "n")
 
 
 def bar_change_pct(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +86,12 @@ def history_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def last_n_bars(spark: SparkSession, root: str, n: int = config.REPORT_LOOKBACK) -> DataFrame:
     """Newest ``n`` bars per ticker, rank 1 newest."""
-    p = B.positioned(_history(spark, root).select(*B.BAR_COLUMNS))
+    p = B.positioned(_stored_history(spark, root))
     return B.last_n(p, n).select("ticker", "rank", "ts", *B.VALUE_COLUMNS)
 
 
 def _indicator_input(spark: SparkSession, root: str) -> DataFrame:
-    return B.positioned(_history(spark, root).select("ticker", "ts", "close"))
+    return B.positioned(_stored_history(spark, root).select("ticker", "ts", "close"))
 
 
 def price_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +155,7 @@ def technical_snapshot_frame(bars: DataFrame, lookback: int = config.REPORT_LOOK
 
 def technical_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The report's technical snapshot per ticker from its last 30 bars."""
-    return technical_snapshot_frame(_history(spark, root))
+    return technical_snapshot_frame(_stored_history(spark, root))
 
 
 def chart_series_frame(bars: DataFrame, lookback: int = config.CHART_LOOKBACK) -> DataFrame:
@@ -160,13 +167,13 @@ def chart_series_frame(bars: DataFrame, lookback: int = config.CHART_LOOKBACK) -
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard chart table: last 90 bars per ticker, bands and RSI."""
-    return chart_series_frame(_history(spark, root))
+    return chart_series_frame(_stored_history(spark, root))
 
 
 # ------------------------------------------------------------ forecasts
 
 def _positioned_history(spark: SparkSession, root: str) -> DataFrame:
-    return B.positioned(_history(spark, root).select("ticker", "ts", "close"))
+    return B.positioned(_stored_history(spark, root).select("ticker", "ts", "close"))
 
 
 def forecast_calendar(spark: SparkSession, root: str) -> DataFrame:
