@@ -102,3 +102,20 @@ def test_news_stream_keeps_current_feed(spark, sf01, work):
     want = latest.select("ticker", "fetch_id", "fetched_at", "score",
                          S.label(F.col("score")).alias("label")).toPandas()
     assert_same(got, want)
+
+
+def test_realtime_outbox_survives_restart_without_repeats(spark, sf01, work):
+    from tickwise.operators import watchlist as W
+    from tickwise.plans.market import realtime_alerts
+    from tickwise.plans.streams import start_request_alerts
+    requests = tables.run_requests(spark, sf01).where(F.col("real_time") & F.col("alert_threshold").isNotNull())
+    watch = W.watchlists(requests)
+    staged = land_in_parts(tables.quote_polls(spark, sf01), "poll_id", 2, work, "quote_polls")
+    landing, outbox, ckpt = f"{work}/landing", f"{work}/outbox", f"{work}/ckpt"
+    for i, part in enumerate(staged):
+        move_in(spark, part, landing, "quote_polls", i)
+        start_request_alerts(spark, landing, watch, outbox, ckpt, DRAIN)
+    start_request_alerts(spark, landing, watch, outbox, f"{work}/ckpt_fresh", DRAIN)  # a full replay
+    got = spark.read.parquet(outbox).toPandas()
+    want = realtime_alerts(spark, sf01).toPandas()
+    assert_same(got, want)
