@@ -69,3 +69,11 @@ def test_horizon_line(spark):
     assert h["horizon_ds"] == days[-1] + dt.timedelta(days=30)
     assert h["line"] == f"• H → ${h['yhat']:.2f}"
     assert h["yhat"] == pytest.approx(10 + 39 + 30 * 39 / (days[-1] - days[0]).days, rel=0.02)
+
+
+def test_reruns_are_bit_identical_whatever_the_partitioning(spark):
+    days = trading_days(90)
+    df = bars(spark, "R", days, [20 + math.sin(i / 4) + i / 10 for i in range(90)])
+    first = FC.seasonal(df.repartition(1)).toPandas().sort_values("ds")["yhat"].to_numpy()
+    second = FC.seasonal(df.repartition(7)).toPandas().sort_values("ds")["yhat"].to_numpy()
+    assert np.array_equal(first, second)

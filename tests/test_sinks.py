@@ -70,3 +70,11 @@ def test_jdbc_round_trip_appends_once(spark, sf01):
     assert back.count() == hist.count()
     assert back.schema["ts"].dataType.typeName() == "timestamp_ntz"
     assert back.exceptAll(hist).count() == 0
+
+
+def test_union_of_batches_keeps_repeats(spark):
+    from tickwise.operators.bars import union_batches
+    a = frame(spark, "bar_downloads", download_rows("AAA", [1, 2], lambda d: 1.0, 1, FETCH, 0))
+    empty = frame(spark, "bar_downloads", [])
+    out = union_batches(a, empty, a)
+    assert out.count() == 4 and out.columns[:4] == ["download_id", "seq", "ticker", "date"]

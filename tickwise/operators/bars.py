@@ -113,18 +113,17 @@ def close_series(bars: DataFrame) -> DataFrame:
     return p.select("ticker", F.col("ts").alias("ds"), F.col("close").alias("y"), "n")
 
 
-def change_pct(bars: DataFrame) -> DataFrame:
-    """Intrabar change from open to close in percent; 0 when open is 0."""
-    pct = F.when(F.col("open") == 0, F.lit(0.0)).otherwise(
-        (F.col("close") - F.col("open")) / F.col("open") * 100.0)
-    return bars.select("ticker", "ts", "open", "close", pct.alias("change_pct"))
-
-
 def intrabar_change(open_col: str = "open", close_col: str = "close"):
+    """(close - open) / open * 100, and 0 when open is 0."""
     return F.when(F.col(open_col) == 0, F.lit(0.0)).otherwise(
         (F.col(close_col) - F.col(open_col)) / F.col(open_col) * 100.0)
 
 
+def change_pct(bars: DataFrame) -> DataFrame:
+    """Intrabar change from open to close of every bar."""
+    return bars.select("ticker", "ts", "open", "close", intrabar_change().alias("change_pct"))
+
+
 def history_gate(bars: DataFrame) -> DataFrame:
     """Which tickers have enough bars for technicals, bands and a forecast."""
     counted = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_bars"))
