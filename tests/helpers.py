@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise import schemas
 
@@ -55,4 +54,3 @@ def utc(*a) -> dt.datetime:
     return dt.datetime(*a)
 
 
-__all__ = ["series", "download_rows", "frame", "write_tables", "col", "utc", "F"]

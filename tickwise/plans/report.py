@@ -129,7 +129,7 @@ def report_messages(requests: DataFrame, documents: DataFrame) -> DataFrame:
         F.col("requested_at").alias("sent_date"), "text_body", "html_body")
 
 
-class _Inputs:
+class ReportInputs:
     """The landed tables of one folder and the shared intermediates a report
     job reads in several branches, each materialized once on first use."""
 
@@ -169,13 +169,13 @@ class _Inputs:
 
 def format_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker, the report's sentiment and technical text block."""
-    i = _Inputs(spark, root)
+    i = ReportInputs(spark, root)
     return format_analysis_frame(i.bars, i.feeds, i.lexicon)
 
 
 def report_price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the LIVE PRICES lines of its fetched tickers, by ticker."""
-    i = _Inputs(spark, root)
+    i = ReportInputs(spark, root)
     batch = fetched_batch(W.watchlists(i.requests), i.positioned)
     lines = Q.format_quote_cells(Q.quote_board(batch, i.quotes))
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy("ticker"))
@@ -184,18 +184,18 @@ def report_price_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_report(spark: SparkSession, root: str) -> DataFrame:
     """Per request and fetched ticker: quote, sentiment, technicals, forecast, alert."""
-    return _Inputs(spark, root).symbols()
+    return ReportInputs(spark, root).symbols()
 
 
 def report_document(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the rendered text and HTML report."""
-    return _Inputs(spark, root).documents()
+    return ReportInputs(spark, root).documents()
 
 
 def report_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
     """Address each emailed request's report; append to the outbox, skipping
     message ids it already holds; return the outbox."""
-    i = _Inputs(spark, root)
+    i = ReportInputs(spark, root)
     path = outbox or run_dir(spark, "report_outbox") + "/outbox"
     sinks.append_outbox(spark, report_messages(i.requests, i.documents()), path)
     return sinks.read_outbox(spark, path)
@@ -203,7 +203,7 @@ def report_outbox(spark: SparkSession, root: str, outbox: str | None = None) ->
 
 def report_archive_write(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """Store every report under its yyyyMMdd_HHmm run stamp and return the archive."""
-    i = _Inputs(spark, root)
+    i = ReportInputs(spark, root)
     path = archive or run_dir(spark, "report_archive") + "/archive"
     sinks.write_archive(i.documents().select("request_id", "requested_at", "title", "text_body", "html_body"), path)
     return spark.read.parquet(path)
@@ -245,7 +245,7 @@ def daily_report_run(spark: SparkSession, root: str, workdir: str | None = None)
     request build the report from the stored history, archive it and put an
     email in the outbox when asked.  Returns one status row per request."""
     base = workdir or run_dir(spark, "daily_report")
-    i = _Inputs(spark, root)
+    i = ReportInputs(spark, root)
     history.load_downloads(spark, i.downloads, f"{base}/history")
     stored = materialize(B.positioned(history.read_history(spark, f"{base}/history")))
     docs = i.documents(stored).select("request_id", "requested_at", "title", "n_symbols",
