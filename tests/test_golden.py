@@ -177,3 +177,14 @@ def test_linear_forecast_example(spark):
     assert last["yhat"] == pytest.approx(218.0)
     short = series(spark, [100 + 2 * d for d in range(29)])
     assert FC.linear(short.select("ticker", "ts", "close", "n", "n_total")).count() == 0
+
+
+def test_history_query_binds_parameters(spark):
+    from tickwise.sources.history import newest_bars
+    hist = series(spark, [float(x) for x in range(1, 41)]).select(
+        "ticker", "ts", "open", F.col("close").alias("high"), F.col("close").alias("low"), "close", "volume")
+    top = newest_bars(spark, hist, "AAA", 30).orderBy("rank").collect()
+    assert len(top) == 30 and top[0]["rank"] == 1 and top[0]["close"] == 40.0
+    # Made-up hostile parameter text: it must match nothing and run nothing.
+    assert newest_bars(spark, hist, "AAA' OR '1'='1", 30).count() == 0
+    assert newest_bars(spark, hist, "aaa", 30).count() == 0
