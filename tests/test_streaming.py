@@ -119,3 +119,17 @@ def test_realtime_outbox_survives_restart_without_repeats(spark, sf01, work):
     got = spark.read.parquet(outbox).toPandas()
     want = realtime_alerts(spark, sf01).toPandas()
     assert_same(got, want)
+
+
+def test_report_refresh_writes_one_report_set_per_cycle(spark, sf01, work):
+    from tickwise.plans.streams import start_report_refresh
+    staged = land_in_parts(tables.quote_polls(spark, sf01), "poll_id", 2, work, "quote_polls")
+    landing, board, out, ckpt = f"{work}/landing", f"{work}/board", f"{work}/reports", f"{work}/ckpt"
+    for i, part in enumerate(staged):
+        move_in(spark, part, landing, "quote_polls", i)
+        start_report_refresh(spark, landing, sf01, board, out, ckpt, DRAIN)
+    reports = spark.read.parquet(out)
+    real_time = tables.run_requests(spark, sf01).where("real_time").count()
+    per_cycle = {r["cycle"]: r["count"] for r in reports.groupBy("cycle").count().collect()}
+    assert sorted(per_cycle) == [0, 1] and set(per_cycle.values()) == {real_time}
+    assert SQ.read_board(spark, board).count() == Q.latest_quote(Q.resolved_quotes(tables.quote_polls(spark, sf01))).count()
