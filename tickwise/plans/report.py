@@ -80,7 +80,9 @@ def symbol_report_frame(requests: DataFrame, positioned: DataFrame, quotes: Data
     snap = R.snapshot(tails, key=("request_id", "pos", "ticker")).drop("ticker") \
         .withColumnRenamed("change_pct", "bar_change_pct")
 
-    horizon = FC.horizon(FC.seasonal(positioned.select("ticker", "ts", "close", "n", "n_total"))).select(
+    fetched = batch.select("ticker").distinct()
+    wanted = positioned.select("ticker", "ts", "close", "n", "n_total").join(fetched, "ticker", "left_semi")
+    horizon = FC.horizon(FC.seasonal(wanted)).select(
         "ticker", F.col("horizon_ds").alias("forecast_ds"), F.col("yhat").alias("forecast_yhat"),
         F.col("line").alias("forecast_line"))
 
