@@ -142,8 +142,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
     """
     ranges = max(1, -(-docs.count() // range_rows))
     slices = max(1, ranges // 3)
-    placed = with_range(docs, ranges)
-    texts = placed.select("range_no", "doc_id", "text")
+    # all steps read the same columns, so that the texts are shuffled once for all of them
+    texts = with_range(docs, ranges).withColumn("missing", F.col("text").isNull())
 
     def send_blocks(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         return _parcels(key[0], _Range(frame, window).probes()[0], slices, 1, np.uint32)
@@ -176,7 +176,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
     repeats = windows.groupBy("slice").applyInPandas(lambda f: _answer(f, _seen_before, np.uint64), _PARCEL)
     result = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    return placed.withColumn("missing", F.col("text").isNull()).groupBy("range_no").cogroup(
+    return texts.groupBy("range_no").cogroup(
         hits.unionByName(repeats).groupBy("range_no")).applyInPandas(cut, result)
 
 
