@@ -20,13 +20,13 @@ def test_every_request_gets_a_document(spark, sf01, docs):
     n_requests = spark.read.parquet(f"{sf01}/run_requests.parquet").count()
     assert len(docs) == n_requests and docs["request_id"].is_unique
     for text in docs["text_body"]:
-        assert text.startswith("Stock Report ─ ") and "\nLIVE PRICES:\n" in text
-        assert "=== SENTIMENT & TECHNICAL ANALYSIS ===" in text
+        assert text.startswith("Watchlist report, ") and "\nQuotes\n" in text
+        assert "\nNews mood and indicators\n" in text
 
 
 def test_sections_are_sorted_by_ticker(docs):
     for text in docs["text_body"]:
-        prices = text.split("LIVE PRICES:\n", 1)[1].split("\n\n", 1)[0]
+        prices = text.split("\nQuotes\n", 1)[1].split("\n\n", 1)[0]
         tickers = [line.split()[0] for line in prices.splitlines() if line.strip()]
         assert tickers == sorted(tickers)
 
@@ -35,7 +35,7 @@ def test_html_escapes_the_text(docs):
     for text, html in zip(docs["text_body"], docs["html_body"]):
         escaped = (text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
                    .replace('"', "&quot;").replace("'", "&#x27;"))
-        assert escaped in html and html.startswith("<html>")
+        assert escaped in html and html.startswith("<!DOCTYPE html>")
 
 
 def test_symbol_report_keeps_every_fetched_ticker(spark, sf01):
@@ -71,3 +71,26 @@ def test_daily_run_status(spark, sf01):
     status = report.daily_report_run(spark, sf01).toPandas()
     assert len(status) == spark.read.parquet(f"{sf01}/run_requests.parquet").count()
     assert (status["n_fetched"] <= status["n_watched"]).all() and (status["report_chars"] > 0).all()
+
+
+def test_forecasts_use_only_bars_before_the_request(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from tickwise.plans.report import symbol_report
+    got = symbol_report(spark, sf01).where(F.col("forecast_ds").isNotNull())
+    assert got.count() > 0
+    assert got.where(F.to_date("forecast_ds") > F.date_add(F.to_date("requested_at"), 30)).count() == 0
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from tickwise.functions.columns import utc_text
+    at = dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")    # has no 02:30 on that day
+    try:
+        row = spark.createDataFrame([(at,)], "at timestamp").select(utc_text("at", "yyyyMMdd_HHmm")).first()
+        assert row[0] == "20250309_0230"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

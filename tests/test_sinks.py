@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tests.helpers import download_rows, frame
-from tickwise.sources import history, sinks
+from tickwise.sources import history, sinks, tables
 
 FETCH = dt.datetime(2024, 2, 1, 12)
 
@@ -78,3 +78,11 @@ def test_union_of_batches_keeps_repeats(spark):
     empty = frame(spark, "bar_downloads", [])
     out = union_batches(a, empty, a)
     assert out.count() == 4 and out.columns[:4] == ["download_id", "seq", "ticker", "date"]
+
+
+def test_history_grows_after_an_empty_first_load(spark, sf01):
+    store = f"{tempfile.mkdtemp(prefix='tickwise-')}/history"
+    raw = tables.bar_downloads(spark, sf01)
+    for batch in (raw.limit(0), raw, raw):
+        history.load_downloads(spark, batch, store)
+    assert history.read_history(spark, store).count() == history.first_landing(raw).count()

@@ -54,7 +54,7 @@ def test_price_alerts_stream_equals_batch_across_restart(spark, sf01, work):
         if i == 0:
             continue
         SQ.start_price_alerts(spark, landing, sink, ckpt, 5.0, DRAIN)
-    got = spark.read.parquet(sink).toPandas()
+    got = SQ.read_alerts(spark, sink).toPandas()
     want = A.over_threshold(A.arrival_pairs(Q.resolved_quotes(polls)), 5.0).select(
         "poll_id", "ticker", "polled_at", "old_price", "new_price", "change_pct").toPandas()
     assert_same(got, want)
@@ -125,11 +125,36 @@ def test_report_refresh_writes_one_report_set_per_cycle(spark, sf01, work):
     from tickwise.plans.streams import start_report_refresh
     staged = land_in_parts(tables.quote_polls(spark, sf01), "poll_id", 2, work, "quote_polls")
     landing, board, out, ckpt = f"{work}/landing", f"{work}/board", f"{work}/reports", f"{work}/ckpt"
+    store = f"{work}/history"
+    history.load_downloads(spark, tables.bar_downloads(spark, sf01), store)
     for i, part in enumerate(staged):
         move_in(spark, part, landing, "quote_polls", i)
-        start_report_refresh(spark, landing, sf01, board, out, ckpt, DRAIN)
+        start_report_refresh(spark, landing, sf01, store, board, out, ckpt, DRAIN)
     reports = spark.read.parquet(out)
     real_time = tables.run_requests(spark, sf01).where("real_time").count()
     per_cycle = {r["cycle"]: r["count"] for r in reports.groupBy("cycle").count().collect()}
     assert sorted(per_cycle) == [0, 1] and set(per_cycle.values()) == {real_time}
     assert SQ.read_board(spark, board).count() == Q.latest_quote(Q.resolved_quotes(tables.quote_polls(spark, sf01))).count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf01, work):
+    from tickwise.plans import streams
+    polls = tables.quote_polls(spark, sf01)
+    polls.repartition(3).write.parquet(f"{work}/quote_polls.parquet")
+    for job in (streams.stream_quote_board, streams.stream_price_alerts):
+        assert_same(job(spark, work).toPandas(), job(spark, sf01).toPandas())
+    with pytest.raises(FileNotFoundError):
+        streams.stream_bar_ingest(spark, work)
+
+
+def test_continuing_job_resumes_from_its_folder(spark, sf01, work):
+    from tickwise.plans import streams
+    polls = tables.quote_polls(spark, sf01)
+    staged = land_in_parts(polls, "poll_id", 2, work, "quote_polls")
+    landing, base = f"{work}/landing", f"{work}/job"
+    for i, part in enumerate(staged):
+        move_in(spark, part, landing, "quote_polls", i)
+        query = streams.stream_price_alerts(spark, landing, {"processingTime": "1 second"}, base)
+        query.processAllAvailable()
+        query.stop()
+    assert_same(SQ.read_alerts(spark, f"{base}/alerts").toPandas(), streams.stream_price_alerts(spark, sf01).toPandas())

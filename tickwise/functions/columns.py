@@ -6,6 +6,8 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -121,7 +123,12 @@ def arrow(change) -> Column:
 
 def utc_text(ts, fmt: str) -> Column:
     """Render an instant as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(col(ts), F.current_timezone()), fmt)
+    seconds = (F.unix_micros(col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    clock = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    # cut from the text, as formatting would go through the session's zone and its missing hours
+    places = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+    parts = [p for p in re.split("(" + "|".join(places) + ")", fmt) if p]
+    return F.concat(*[F.substring(clock, *places[p]) if p in places else F.lit(p) for p in parts])
 
 
 def or_na(text: Column) -> Column:

@@ -80,15 +80,18 @@ def symbol_report_frame(requests: DataFrame, positioned: DataFrame, quotes: Data
     snap = R.snapshot(tails, key=("request_id", "pos", "ticker")).drop("ticker") \
         .withColumnRenamed("change_pct", "bar_change_pct")
 
-    fetched = batch.select("ticker").distinct()
-    wanted = positioned.select("ticker", "ts", "close", "n", "n_total").join(fetched, "ticker", "left_semi")
-    horizon = FC.horizon(FC.seasonal(wanted)).select(
-        "ticker", F.col("horizon_ds").alias("forecast_ds"), F.col("yhat").alias("forecast_yhat"),
-        F.col("line").alias("forecast_line"))
-
-    out = (batch.select(*keys, "ticker", "requested_at", "email", "email_to", "real_time", "alert_threshold")
+    # one fit for each ticker and newest bar that some request knew
+    known = batch.select("ticker", "n_asof").distinct().withColumn("series", F.concat_ws(" ", "n_asof", "ticker"))
+    wanted = (positioned.select("ticker", "ts", "close", "n").join(known, "ticker").where("n <= n_asof")
+              .select(F.col("series").alias("ticker"), "ts", "close", "n", F.col("n_asof").alias("n_total")))
+    fitted = FC.horizon(FC.seasonal(wanted)).select(F.col("ticker").alias("series"), "horizon_ds", "yhat")
+    horizon = known.join(fitted, "series").select(
+        "ticker", "n_asof", F.col("horizon_ds").alias("forecast_ds"), F.col("yhat").alias("forecast_yhat"),
+        FC.horizon_line("ticker", "yhat").alias("forecast_line"))
+
+    out = (batch.select(*keys, "ticker", "n_asof", "requested_at", "email", "email_to", "real_time", "alert_threshold")
            .join(board, keys, "left").join(sent, keys, "left").join(snap, keys, "left")
-           .join(horizon, "ticker", "left"))
+           .join(horizon, ["ticker", "n_asof"], "left").drop("n_asof"))
     block_line = F.coalesce(F.col("sentiment_line"),
                             F.concat(F.lit("• "), F.col("ticker"), F.lit(": " + NO_FEED_LINE)))
     return out.withColumn("analysis_block", R.analysis_block(block_line, change="bar_change_pct"))
@@ -108,13 +111,13 @@ def report_document_frame(requests: DataFrame, symbols: DataFrame, zone_label: s
     title = F.concat(utc_text("requested_at", "yyyy-MM-dd HH:mm"), F.lit(" " + zone_label))
     prices = F.coalesce(F.col("_prices"), F.lit(""))
     text = F.concat(
-        F.lit("Stock Report ─ "), title, F.lit("\n\nLIVE PRICES:\n"),
+        F.lit("Watchlist report, "), title, F.lit("\n\nQuotes\n"),
         F.when(prices != "", F.concat(prices, F.lit("\n"))).otherwise(F.lit("")),
-        F.lit("\n=== SENTIMENT & TECHNICAL ANALYSIS ===\n"), F.coalesce(F.col("_analysis"), F.lit("")),
+        F.lit("\nNews mood and indicators\n"), F.coalesce(F.col("_analysis"), F.lit("")),
         F.when(F.coalesce(F.col("_forecasts"), F.lit("")) != "",
-               F.concat(F.lit("\n=== 30-DAY FORECAST ===\n"), F.col("_forecasts"), F.lit("\n"))).otherwise(F.lit("")),
+               F.concat(F.lit("\nExpected close in 30 days\n"), F.col("_forecasts"), F.lit("\n"))).otherwise(F.lit("")),
         F.when(F.coalesce(F.col("_alerts"), F.lit("")) != "",
-               F.concat(F.lit("\n🚨 ALERTS:\n"), F.col("_alerts"), F.lit("\n"))).otherwise(F.lit("")))
+               F.concat(F.lit("\nWarnings\n"), F.col("_alerts"), F.lit("\n"))).otherwise(F.lit("")))
     return docs.select("request_id", "requested_at", title.alias("title"),
                        F.coalesce(F.col("n_symbols"), F.lit(0)).alias("n_symbols"),
                        text.alias("text_body"), R.html_document(title, text).alias("html_body"))
@@ -176,7 +179,7 @@ def format_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_price_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per request, the LIVE PRICES lines of its fetched tickers, by ticker."""
+    """Per request, the quote lines of its fetched tickers, by ticker."""
     i = ReportInputs(spark, root)
     batch = fetched_batch(W.watchlists(i.requests), i.positioned)
     lines = Q.format_quote_cells(Q.quote_board(batch, i.quotes))
@@ -212,15 +215,9 @@ def report_archive_write(spark: SparkSession, root: str, archive: str | None = N
 
 
 def bar_history_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Ingest every landed download into the keyed bar history and return it.
-
-    The load runs twice: the second pass finds every key stored and adds
-    nothing, as a restart after a stop would.
-    """
+    """Ingest every landed download into the keyed bar history and return it."""
     path = store or run_dir(spark, "bar_history") + "/history"
-    raw = tables.bar_downloads(spark, root)
-    history.load_downloads(spark, raw, path)
-    history.load_downloads(spark, raw, path)
+    history.load_downloads(spark, tables.bar_downloads(spark, root), path)
     return history.read_history(spark, path)
 
 
@@ -232,13 +229,12 @@ def history_param_query(spark: SparkSession, root: str, ticker: str = "QZK",
 
 def history_jdbc_sync(spark: SparkSession, root: str, url: str | None = None,
                       table: str = "bar_history") -> DataFrame:
-    """Append the bar history to a relational table (unseen keys only, twice)
+    """Append the bar history to a relational table (unseen keys only)
     and read it back split on ts.  Without ``url`` an embedded in-memory
     database private to this process is used."""
     url = url or f"jdbc:derby:memory:tickwise_{uuid.uuid4().hex};create=true"
     hist = history.first_landing(tables.bar_downloads(spark, root))
     history.jdbc_append_unseen(spark, hist, url, table)
-    history.jdbc_append_unseen(spark, hist, url, table)
     return history.jdbc_read(spark, url, table)
 
 

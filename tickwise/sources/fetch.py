@@ -10,7 +10,6 @@ other tickers go on.
 from __future__ import annotations
 
 import sys
-import traceback
 from collections.abc import Callable
 
 import pandas as pd
@@ -56,7 +55,7 @@ def bars_scan(spark: SparkSession, path: str, watch: DataFrame, fmt: str = "parq
 
 def bars_fetch(watch: DataFrame, provider: Callable[[str], pd.DataFrame], partitions: int | None = None) -> DataFrame:
     """Call ``provider(ticker)`` for every distinct watched ticker, spread
-    over ``partitions`` tasks.
+    over ``partitions`` tasks, by default as many as can run at once.
 
     The provider returns a frame with date, open, high, low, close, volume.
     A failing provider yields one row with ``error`` set; an empty result
@@ -64,28 +63,22 @@ def bars_fetch(watch: DataFrame, provider: Callable[[str], pd.DataFrame], partit
     error.
     """
     tickers = watch.select("ticker").distinct()
-    if partitions:
-        tickers = tickers.repartition(partitions)
+    tickers = tickers.repartition(partitions or watch.sparkSession.sparkContext.defaultParallelism)
     cols = [f.name for f in FETCHED.fields]
 
     def run(batches):
         for pdf in batches:
-            out = []
             for ticker in pdf["ticker"]:
                 try:
                     got = provider(ticker)
                     if got is None or len(got) == 0:
-                        out.append(pd.DataFrame([{"ticker": ticker, "error": "empty"}]))
-                        continue
-                    got = got.copy()
-                    got["ticker"] = ticker
-                    got["error"] = None
-                    out.append(got)
+                        got = pd.DataFrame([{"error": "empty"}])
+                    else:
+                        got = got.assign(error=None)
                 except Exception as exc:  # a failed fetch stays with its own ticker
-                    msg = f"{type(exc).__name__}: {exc}"
-                    out.append(pd.DataFrame([{"ticker": ticker, "error": msg or traceback.format_exc(limit=1)}]))
-            if out:
-                frame = pd.concat(out, ignore_index=True).reindex(columns=cols)
+                    got = pd.DataFrame([{"error": f"{type(exc).__name__}: {exc}"}])
+                frame = got.assign(ticker=ticker).reindex(columns=cols)
+                frame = frame.astype({c: object for c in ("ticker", "date", "error")})
                 frame["volume"] = frame["volume"].astype("Int64")
                 yield frame
 
