@@ -38,12 +38,13 @@ class PieceTable:
         self.by_chunk = not inner and plain
         self.dtype = np.uint16 if len(pieces) <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
+        self.marker = np.array([self.library.piece_to_id(_MARK)], self.dtype).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_chunk:
             return [np.array(x, self.dtype) for x in self.library.encode(texts, num_threads=1)]
-        if len(self.known) > TABLE_CHUNKS:
-            self.known = {}
+        if not self.known or len(self.known) > TABLE_CHUNKS:
+            self.known = {_MARK: self.marker}
         # a run of spaces belongs to the word after it; its first marker is the one the library adds
         split = [_chunks(t) for t in texts]
         new = [c for c in set().union(*split) if c not in self.known]
@@ -58,8 +59,10 @@ def _chunks(text: str) -> list[str]:
         text = text.replace(_MARK, " ")
     if "  " not in text and text[:1] != " " and text[-1:] != " ":
         return text.split(" ")
-    parts = re.findall(" +[^ ]*", " " + text)
-    return [p[1:] for p in parts]
+    parts = [p[1:] for p in re.findall(" +[^ ]*", " " + text)]
+    if len(parts) > 1 and not parts[-1]:
+        parts[-1] = _MARK       # a space that ends the text has no word to mark
+    return parts
 
 
 @lru_cache(maxsize=2)

@@ -29,8 +29,8 @@ class _Range:
     """The words of one range of documents, in ascending order of doc_id."""
 
     def __init__(self, frame: pd.DataFrame, window: int):
-        frame = frame.assign(order=frame["doc_id"].fillna(LOWEST) if frame["doc_id"].hasnans else frame["doc_id"],
-                             text=[(t or "").encode() for t in frame["text"]]).sort_values(["order", "text"])
+        frame = frame.assign(__order=frame["doc_id"].fillna(LOWEST) if frame["doc_id"].hasnans else frame["doc_id"],
+                             text=[(t or "").encode() for t in frame["text"]]).sort_values(["__order", "text"])
         self.frame, self.window, self.block = frame.reset_index(drop=True), window, (window + 1) // 2
         texts = list(frame["text"])
         parts = [Words(texts[a:b], WHITESPACE_WORDS) for a, b in chunks(texts)]
@@ -65,7 +65,7 @@ class _Range:
     def firsts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct chosen windows, where each is, and which of them repeat an earlier one in the range."""
         values, inverse = np.unique(self.hashes[chosen], return_inverse=True)
-        order = self.frame["order"].to_numpy()
+        order = self.frame["__order"].to_numpy()
         place = np.searchsorted(order, order[self.text_of[self.at[chosen]]])    # rows with one id are one document
         start = self.at[chosen] - self.first[self.text_of[self.at[chosen]]]
         key = (place.astype(np.int64) << 40) + start
@@ -138,12 +138,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
     white space; the kept ones stay as they are, with the white space between
     them where nothing was cut.  A NULL text stays NULL and has no words.  Rows
     that share a doc_id count as one document and don't repeat each other from
-    the same start; NULL ids come first.
+    the same start; NULL ids come first.  Columns already called ``n_words`` or
+    ``n_removed`` are replaced.
     """
     ranges = max(1, -(-docs.count() // range_rows))
     slices = max(1, ranges // 3)
     # all steps read the same columns, so that the texts are shuffled once for all of them
-    texts = with_range(docs, ranges).withColumn("missing", F.col("text").isNull())
+    docs = docs.drop("n_words", "n_removed")
+    texts = with_range(docs, ranges, name="__range").withColumn("__missing", F.col("text").isNull())
 
     def send_blocks(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         return _parcels(key[0], _Range(frame, window).probes()[0], slices, 1, np.uint32)
@@ -163,20 +165,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
         values, inverse, repeated = own.firsts(chosen)
         repeated |= _bits(answers, 2, values, slices)[inverse]
         gone = cover(own.at[chosen[repeated]], window, len(own.text_of))
-        out = own.frame.drop(columns="order")
+        out = own.frame.drop(columns="__order")
         out["n_words"] = np.diff(own.first)
         out["n_removed"] = np.add.reduceat(np.append(gone, False), own.first[:-1]) * (out["n_words"] > 0)
         out["text"] = [None if missing else _without(t, gone[a:b]) for t, missing, a, b in zip(
-            out["text"], out["missing"], own.first, own.first[1:], strict=False)]
+            out["text"], out["__missing"], own.first, own.first[1:], strict=False)]
         return out[[f.name for f in result]]
 
-    probes = texts.groupBy("range_no").applyInPandas(send_blocks, _PARCEL)
+    probes = texts.groupBy("__range").applyInPandas(send_blocks, _PARCEL)
     hits = probes.groupBy("slice").applyInPandas(lambda f: _answer(f, _blocks_hit, np.uint32), _PARCEL)
-    windows = texts.groupBy("range_no").cogroup(hits.groupBy("range_no")).applyInPandas(send_windows, _PARCEL)
+    windows = texts.groupBy("__range").cogroup(hits.groupBy("range_no")).applyInPandas(send_windows, _PARCEL)
     repeats = windows.groupBy("slice").applyInPandas(lambda f: _answer(f, _seen_before, np.uint64), _PARCEL)
     result = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    return texts.groupBy("range_no").cogroup(
+    return texts.groupBy("__range").cogroup(
         hits.unionByName(repeats).groupBy("range_no")).applyInPandas(cut, result)
 
 
