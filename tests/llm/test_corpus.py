@@ -69,7 +69,7 @@ def test_token_files_hold_all_ids_in_order(docs, none, rows):
         assert got[doc_id] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     table = token_files.TokenFile(files.first()["path"]).sequences()
-    assert len(table["ids"][0]) == 64 and set(table["mask"][0].as_py()) == {1}
+    assert len(table["ids"][0]) == 64 and all(table["mask"][0].as_py())
     assert token_files.read_token_documents(token_files.write_token_files(none, path, 2)).count() == 0
 
 

@@ -1,8 +1,8 @@
 """Token ids as Arrow stream files of equal-length sequences.
 
 Each file holds one range of document ids in ascending order.  Its record
-batches have two fixed-size-list columns, ``ids`` and ``mask`` (1 for a token,
-0 for padding at the file's end), stored uncompressed, so a memory-mapped file
+batches have two fixed-size-list columns, ``ids`` and ``mask`` (true for a token,
+false for padding at the file's end), stored uncompressed, so a memory-mapped file
 gives any sequence without copying or parsing.  A companion ``.docs`` file
 lists the documents with their place in the token stream.
 """
@@ -96,7 +96,7 @@ class _Sequences:
 
     def __init__(self, sink, dtype, length: int):
         kind = pa.from_numpy_dtype(dtype)
-        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.out, self.dtype, self.length = pa.ipc.new_stream(sink, self.schema), dtype, length
         self.waiting: list[bytes] = []
         self.size = 0
@@ -114,7 +114,7 @@ class _Sequences:
         padded[:count] = ids[:count]
         for i in range(0, full, self.length * BATCH):
             part = padded[i:i + self.length * BATCH]
-            mask = (np.arange(i, i + len(part)) < count).astype(np.uint8)
+            mask = np.arange(i, i + len(part)) < count
             self.out.write_batch(pa.record_batch(
                 [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (part, mask)],
                 schema=self.schema))
@@ -203,8 +203,8 @@ class TokenFile:
     def tokens(self) -> Iterator[np.ndarray]:
         """The unpadded token stream, one record batch at a time."""
         for batch in self.batches:
-            ids, mask = (batch.column(c).flatten().to_numpy() for c in ("ids", "mask"))
-            yield ids[mask == 1] if mask[-1] == 0 else ids
+            ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
+            yield ids if mask[-1] else ids[mask]
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
