@@ -109,7 +109,10 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "piece_ids", text: str
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS):
                 part = batch.slice(i, ROWS)
-                texts = [library.decode(x) if x else "" for x in part.column(ids).to_pylist()]
+                lists = part.column(ids)
+                flat = lists.flatten().to_numpy().tolist()      # far faster than converting list by list
+                ends = np.cumsum([0, *(n or 0 for n in lists.value_lengths().to_pylist())]).tolist()
+                texts = [library.decode(flat[a:b]) if b > a else "" for a, b in zip(ends, ends[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(texts, pa.string())],
                                                  [*names, text])
 
