@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from tickwise.plans import history, market, report, streams
+from tickwise.plans import backtests, history, market, report, streams
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tickwise" / "plans" / "sql"
 TABLES = ("bar_downloads", "quote_polls", "news_feeds", "run_requests", "sentiment_lexicon", "listings")
@@ -21,7 +21,7 @@ def sql_names() -> list[str]:
 
 
 def job(name: str):
-    for module in (history, market, report, streams):
+    for module in (backtests, history, market, report, streams):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn

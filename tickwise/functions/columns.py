@@ -121,10 +121,15 @@ def arrow(change) -> Column:
     return F.when(c > 0, F.lit(UP)).when(c < 0, F.lit(DOWN)).otherwise(F.lit(FLAT))
 
 
+def utc_clock(ts) -> Column:
+    """An instant's UTC wall-clock time as timestamp_ntz, whatever the session zone."""
+    seconds = (F.unix_micros(col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_text(ts, fmt: str) -> Column:
     """Render an instant as UTC wall-clock text, whatever the session zone."""
-    seconds = (F.unix_micros(col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
-    clock = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    clock = utc_clock(ts).cast("string")
     # cut from the text, as formatting would go through the session's zone and its missing hours
     places = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
     parts = [p for p in re.split("(" + "|".join(places) + ")", fmt) if p]

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import columns as C
 from tickwise.operators.asof import latest_at_or_before
-from tickwise.sources.payloads import parse_quotes
+from tickwise.sources.payloads import last_close_fields, parse_quotes, quote_fields
 
 QUOTE_COLUMNS = ("polled_at", "poll_id", "price", "change_pct")
 
 
+def resolved_price() -> Column:
+    """The price of a parsed poll, see ``resolve``."""
+    return C.round_shortest(F.coalesce(*[F.nullif(F.col(c), F.lit(0.0)) for c in (
+        "current_price", "regular_market_price", "previous_close")]), 4)
+
+
 def resolve(parsed: DataFrame) -> DataFrame:
     """Reduce each parsed poll to one price and one change.
 
@@ -19,11 +25,9 @@ def resolve(parsed: DataFrame) -> DataFrame:
     present and not 0, rounded to 4 places (half even, shortest form); NULL
     when none qualifies.  change_pct: rounded to 2 places, 0 when absent.
     """
-    price = F.coalesce(*[F.nullif(F.col(c), F.lit(0.0))
-                         for c in ("current_price", "regular_market_price", "previous_close")])
     return parsed.select(
         "poll_id", "ticker", "polled_at",
-        C.round_shortest(price, 4).alias("price"),
+        resolved_price().alias("price"),
         C.round_shortest(F.coalesce(F.col("change_pct"), F.lit(0.0)), 2).alias("change_pct"))
 
 
@@ -74,3 +78,35 @@ def format_quote_cells(df: DataFrame) -> DataFrame:
     change_cell = F.concat(C.fmt_signed("change_pct", 2), F.lit("%"))
     return df.withColumn("line", line).withColumn("price_cell", price_cell) \
              .withColumn("change_cell", change_cell)
+
+
+def stale_runs(polls: DataFrame) -> DataFrame:
+    """Per ticker, its longest run of polls that repeat the last close while
+    the market isn't in regular trading; the earliest one on ties.
+
+    Polls without a price, last close or market state neither extend nor end a
+    run.  Runs are told apart by the number of other polls before them, counted
+    by (ticker, day) and carried over days, so a busy ticker is spread over tasks.
+    """
+    priced = (polls.select("poll_id", "ticker", "polled_at", *quote_fields(), *last_close_fields())
+              .dropDuplicates(["poll_id"])
+              .select("poll_id", "ticker", "polled_at", "market_state", resolved_price().alias("price"),
+                      C.round_shortest(F.nullif("last_close", F.lit(0.0)), 4).alias("last_close")))
+    stale = (F.col("market_state") != "REGULAR") & (F.col("price") == F.col("last_close"))
+    used = priced.dropna(subset=["price", "last_close", "market_state"]).select(
+        "ticker", "polled_at", "poll_id", F.to_date("polled_at").alias("_day"), stale.alias("_stale"))
+    other = F.when(F.col("_stale"), 0).otherwise(1)
+    earlier = Window.partitionBy("ticker").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = used.groupBy("ticker", "_day").agg(F.sum(other).alias("_others")).select(
+        "ticker", "_day", F.coalesce(F.sum("_others").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("ticker", "_day").orderBy("polled_at", "poll_id")
+    numbered = used.withColumn("_run", F.sum(other).over(within)).join(before, ["ticker", "_day"])
+    runs = (numbered.where("_stale").groupBy("ticker", (F.col("_run") + F.col("_before")).alias("_run"))
+            .agg(F.count(F.lit(1)).alias("n_polls"), F.min("polled_at").alias("first_polled_at"),
+                 F.max("polled_at").alias("last_polled_at")))
+    none = polls.select("ticker").distinct().select(
+        "ticker", F.lit(0).cast("long").alias("_run"), F.lit(0).cast("long").alias("n_polls"),
+        F.lit(None).cast("timestamp").alias("first_polled_at"), F.lit(None).cast("timestamp").alias("last_polled_at"))
+    best = runs.unionByName(none).groupBy("ticker").agg(F.min_by(
+        F.struct("n_polls", "first_polled_at", "last_polled_at"), F.struct(-F.col("n_polls"), "_run")).alias("r"))
+    return best.select("ticker", "r.*")

@@ -81,3 +81,23 @@ def news_links(feeds: DataFrame, n: int = config.NEWS_DISPLAY_ITEMS) -> DataFram
     md = F.concat(F.lit("**"), F.col("ticker"), F.lit("**"),
                   F.array_join(F.transform("_items", bullet), ""))
     return cur.select("ticker", "fetch_id", F.size("_items").cast("int").alias("n_items"), md.alias("markdown"))
+
+
+def showings(feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each article's first place in each feed, and the items without a uuid."""
+    items = explode_news(feeds)
+    named = F.coalesce(F.col("uuid") != "", F.lit(False))
+    fields = F.struct("pos", "title", "link", "publisher", "published_at")
+    known = (items.where(named).groupBy("ticker", "uuid", "fetch_id", "fetched_at")
+             .agg(F.min_by(fields, "pos").alias("item")).select("ticker", "uuid", "fetch_id", "fetched_at", "item.*"))
+    return known, items.where(~named).distinct()
+
+
+def articles(shown: DataFrame) -> DataFrame:
+    """One row per (ticker, uuid) with when it was seen and how its latest showing reads."""
+    fields = F.struct("title", "link", "publisher", "published_at")
+    latest = F.max_by(fields, F.struct("fetched_at", "fetch_id")).alias("item")
+    found = shown.groupBy("ticker", "uuid").agg(
+        latest, F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at"),
+        F.count_distinct("fetch_id").alias("n_feeds"))
+    return found.select("ticker", "uuid", "item.*", "first_seen_at", "last_seen_at", "n_feeds")

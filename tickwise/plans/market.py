@@ -17,7 +17,7 @@ from tickwise.operators import quotes as Q
 from tickwise.operators import sentiment as S
 from tickwise.operators import watchlist as W
 from tickwise.session import materialize, run_dir
-from tickwise.sources import payloads, sinks, tables
+from tickwise.sources import history, payloads, sinks, tables
 
 
 # ------------------------------------------------------------ watchlists
@@ -119,16 +119,20 @@ def _alert_requests(spark: SparkSession, root: str, need_email: bool) -> DataFra
     return W.watchlists(req)
 
 
-def alert_messages_for_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Addressed alert messages of every real-time request with recipients,
-    each alerting on moves of at least its own threshold (time order)."""
+def _request_alert_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of every real-time request with recipients, each alerting on
+    moves of at least its own threshold (time order), with texts and email_to."""
     watch = _alert_requests(spark, root, need_email=True)
     pairs = materialize(A.time_ordered_pairs(Q.resolved_quotes(tables.quote_polls(spark, root))))
     hits = A.alert_texts(A.request_alerts(watch, pairs))
-    emails = watch.select("request_id", "email_to").distinct()
-    return (hits.join(emails, "request_id")
-            .select(A.alert_message_id().alias("message_id"), "request_id", "poll_id", "ticker",
-                    A.recipients("email_to").alias("recipients"), "subject", "text_body", "change_pct"))
+    return hits.join(watch.select("request_id", "email_to").distinct(), "request_id")
+
+
+def alert_messages_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Addressed alert messages of every real-time request with recipients."""
+    return _request_alert_texts(spark, root).select(
+        A.alert_message_id().alias("message_id"), "request_id", "poll_id", "ticker",
+        A.recipients("email_to").alias("recipients"), "subject", "text_body", "change_pct")
 
 
 def realtime_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -201,3 +205,30 @@ def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> D
     path = outbox or run_dir(spark, "alert_outbox") + "/outbox"
     sinks.append_outbox(spark, alert_messages_for_requests(spark, root), path)
     return sinks.read_outbox(spark, path)
+
+
+def alert_digest(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
+    """One message per recipient and day with all price alerts addressed to
+    them, put in an outbox that skips message ids it already holds."""
+    path = outbox or run_dir(spark, "alert_digest") + "/outbox"
+    sinks.append_outbox(spark, A.daily_digests(_request_alert_texts(spark, root)), path)
+    return sinks.read_outbox(spark, path)
+
+
+def quote_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the longest run of polls repeating the last close outside trading hours."""
+    return Q.stale_runs(tables.quote_polls(spark, root))
+
+
+def news_archive_build(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Add the landed feeds to the lasting news archive and return its articles.
+
+    The archive in ``workdir`` keeps one row per showing of an article in a feed,
+    so feeds may be loaded in any order, in parts and again.  Items without a
+    uuid can't be recognised again and are kept aside in a table of their own.
+    """
+    base = workdir or run_dir(spark, "news_archive")
+    known, unknown = S.showings(tables.news_feeds(spark, root))
+    history.append_unseen_rows(spark, known, f"{base}/showings", ["ticker", "uuid", "fetch_id", "fetched_at"])
+    history.append_unseen_rows(spark, unknown, f"{base}/without_uuid", ["ticker", "fetch_id", "fetched_at", "pos"])
+    return S.articles(spark.read.schema(known.schema).parquet(f"{base}/showings"))

@@ -221,6 +221,16 @@ def bar_history_build(spark: SparkSession, root: str, store: str | None = None)
     return history.read_history(spark, path)
 
 
+def history_restate(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Load the landed downloads into the stored history, replace bars stored
+    while their day was still running, and return the record of replaced bars."""
+    base = workdir or run_dir(spark, "history_restate")
+    downloads = tables.bar_downloads(spark, root)
+    history.load_downloads(spark, downloads, f"{base}/history")
+    history.restate(spark, downloads, f"{base}/history", f"{base}/replaced")
+    return spark.read.parquet(f"{base}/replaced")
+
+
 def history_param_query(spark: SparkSession, root: str, ticker: str = "QZK",
                         n: int = config.REPORT_LOOKBACK) -> DataFrame:
     """The newest ``n`` bars of one ticker through a parameterised query."""

@@ -85,6 +85,11 @@ QUOTE_PAYLOAD = T.StructType([
     T.StructField("regularMarketChangePercent", T.DoubleType()),
 ])
 
+QUOTE_STATE = T.StructType([
+    T.StructField("previousClose", T.DoubleType()),
+    T.StructField("marketState", T.StringType()),
+])
+
 NEWS_ITEM = T.StructType([
     T.StructField("uuid", T.StringType()),
     T.StructField("title", T.StringType()),

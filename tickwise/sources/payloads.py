@@ -24,6 +24,12 @@ def quote_fields(payload: str = "payload") -> list[Column]:
             p["regularMarketChangePercent"].alias("change_pct")]
 
 
+def last_close_fields(payload: str = "payload") -> list[Column]:
+    """The previous close and the market state of a quote payload."""
+    p = F.from_json(F.col(payload), schemas.QUOTE_STATE)
+    return [p["previousClose"].alias("last_close"), p["marketState"].alias("market_state")]
+
+
 def parse_quotes(polls: DataFrame) -> DataFrame:
     """Quote polls, one row per poll_id, with the four fields extracted.
 
