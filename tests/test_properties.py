@@ -64,3 +64,15 @@ def test_other_tickers_do_not_matter(spark):
         .orderBy("n").toPandas()
     assert np.allclose(alone["macd"], both["macd"], atol=1e-9)
     assert np.allclose(alone["rsi"].to_numpy(dtype=float), both["rsi"].to_numpy(dtype=float), equal_nan=True)
+
+
+def test_ema_spans_of_very_different_lengths(spark):
+    closes = [100 + (i * 7919 % 101) / 10 for i in range(9000)]
+    got = I.add_indicators(series(spark, closes), {"ema", "macd"}, ema_spans=(12, 200), macd_spans=(5, 100, 9)).toPandas()
+    got = got.sort_values("n").reset_index(drop=True)
+    x = pd.Series(closes)
+    ema = {s: x.ewm(span=s, adjust=False).mean() for s in (5, 12, 100, 200)}
+    macd = ema[5] - ema[100]
+    for name, want in {"ema_12": ema[12], "ema_200": ema[200], "macd": macd,
+                       "signal": macd.ewm(span=9, adjust=False).mean()}.items():
+        assert (got[name] - want).abs().max() < 1e-9, name

@@ -11,7 +11,7 @@ Vocabulary used across the package:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import config
@@ -100,11 +100,11 @@ def avg_volume(bars: DataFrame) -> DataFrame:
 def distinct_symbols(rows: DataFrame) -> DataFrame:
     """Distinct tickers ranked in code-point order from 1.
 
-    The set of tickers is small (one row per listed symbol), so the final
-    ordering runs in one task after a distributed distinct.
+    Tickers are ranked among those with the same first two characters and
+    shifted by the number of tickers before these, so no task orders all.
     """
     tickers = rows.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    return tickers.select(F.row_number().over(Window.orderBy("ticker")).alias("rank"), "ticker")
+    return with_position(tickers, [], ["ticker"], F.substring("ticker", 1, 2), n="rank").select("rank", "ticker")
 
 
 def close_series(bars: DataFrame) -> DataFrame:

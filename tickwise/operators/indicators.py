@@ -50,7 +50,11 @@ def _ema_halo(span: int) -> int:
 
 def _layout(include: frozenset, rsi_window: int, bb_window: int,
             ema_spans: Sequence[int], macd_spans: Sequence[int]) -> tuple[int, int]:
-    """(halo, block_rows) for the requested indicators."""
+    """(halo, block_rows) for the requested indicators in one pass.
+
+    With EMA spans of very different lengths ``block_rows`` can be less than the
+    halo, or negative; the EMAs then need a pass each.
+    """
     halo = 0
     rates = []
     if include & {"delta"}:
@@ -68,11 +72,7 @@ def _layout(include: frozenset, rsi_window: int, bb_window: int,
         rates += [-math.log(_decay(s)) for s in macd_spans]
     if not rates:
         return halo, max(_PLAIN_BLOCK, halo)
-    rows = int(_EMA_EXPONENT_CAP / max(rates))
-    block = rows - halo
-    if block < 1:
-        raise ValueError("EMA spans too short for a stable block layout")
-    return halo, block
+    return halo, int(_EMA_EXPONENT_CAP / max(rates)) - halo
 
 
 def ema_column(x: Column, span: int, window: Window, k: Column) -> Column:
@@ -84,6 +84,18 @@ def ema_column(x: Column, span: int, window: Window, k: Column) -> Column:
     return F.pow(F.lit(b), k + 1) * x0 + F.lit(a) * F.pow(F.lit(b), k) * s
 
 
+def _ema_pass(df: DataFrame, value: str, span: int, out: str, keys: list[str], n: str, total: str,
+              max_block_rows: int | None) -> DataFrame:
+    """Add the EMA of ``value`` with blocks laid out for its span alone."""
+    halo = _ema_halo(span)
+    block = int(_EMA_EXPONENT_CAP / -math.log(_decay(span))) - halo
+    d = with_blocks(df, halo, min(block, max_block_rows or block), n, total)
+    w = Window.partitionBy(*keys, BLOCK_COLUMN).orderBy(n).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k = F.col(n) - F.first(n).over(w)
+    return (d.withColumn(out, ema_column(F.col(value), span, w, k)).where(F.col(CORE_COLUMN))
+            .drop(BLOCK_COLUMN, CORE_COLUMN))
+
+
 def add_indicators(df: DataFrame, include: Iterable[str] = ALL, *, key: Sequence[str] = ("ticker",),
                    value: str = "close", n: str = "n", total: str = "n_total",
                    rsi_window: int = config.RSI_WINDOW, bb_window: int = config.BB_WINDOW,
@@ -106,9 +118,21 @@ def add_indicators(df: DataFrame, include: Iterable[str] = ALL, *, key: Sequence
     if unknown:
         raise ValueError(f"unknown indicators: {sorted(unknown)}")
     halo, block = _layout(include, rsi_window, bb_window, ema_spans, macd_spans)
+    keys = list(key)
+    if include & {"ema", "macd"} and block < halo:
+        plain = include - {"ema", "macd"}
+        d = add_indicators(df, plain, key=key, value=value, n=n, total=total, rsi_window=rsi_window, bb_window=bb_window,
+                           bb_k=bb_k, max_block_rows=max_block_rows) if plain else df
+        spans = set(ema_spans if "ema" in include else ()) | set(macd_spans[:2] if "macd" in include else ())
+        for s in sorted(spans):
+            d = _ema_pass(d, value, s, f"ema_{s}", keys, n, total, max_block_rows)
+        if "macd" in include:
+            fast, slow, signal = macd_spans
+            d = d.withColumn("macd", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
+            d = _ema_pass(d, "macd", signal, "signal", keys, n, total, max_block_rows)
+        return d
     if max_block_rows:
         block = min(block, max_block_rows)
-    keys = list(key)
     d = with_blocks(df, halo, block, n, total)
     part = [*keys, BLOCK_COLUMN]
     w = Window.partitionBy(*part).orderBy(n)
