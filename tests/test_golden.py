@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import col, series
 from tickwise.functions import columns as C
-from tickwise.functions.polarity import load_lexicon, polarity
+from tickwise.functions.polarity import load_lexicon, with_polarity
 from tickwise.operators import alerts as A
 from tickwise.operators import forecast as FC
 from tickwise.operators import indicators as I
@@ -133,13 +133,13 @@ def test_exact_binary_rounding(spark):
     assert [r[0] for r in df.select(C.fmt_signed("x", 2)).collect()] == ["+2.67", "+0.12", "-0.00"]
 
 
-@pytest.fixture(scope="module")
-def lexicon(spark):
+@pytest.fixture(scope="module", params=[5000, 0], ids=["literal", "joined"])
+def lexicon(spark, request):
     rows = [("good", "polarity", 0.75), ("great", "polarity", 0.75), ("strong", "polarity", 0.5),
             ("weak", "polarity", -0.5), ("poor", "polarity", -0.5), ("bad", "polarity", -0.75),
             ("terrible", "polarity", -1.0), ("very", "intensifier", 1.25), ("not", "negator", -0.5),
             ("never", "negator", -0.5), ("no", "negator", -0.5)]
-    return load_lexicon(spark.createDataFrame(rows, "word string, kind string, value double"))
+    return load_lexicon(spark.createDataFrame(rows, "word string, kind string, value double"), request.param)
 
 
 @pytest.mark.parametrize("title,want", [("Very good results", 0.9375), ("Not good for margins", -0.375),
@@ -148,7 +148,7 @@ def lexicon(spark):
                                         ("VERY GOOD", 0.9375), (None, None)])
 def test_headline_polarity(spark, lexicon, title, want):
     df = spark.createDataFrame([(title,)], "title string")
-    assert df.select(polarity(F.col("title"), lexicon)).first()[0] == want
+    assert with_polarity(df, "title", lexicon).first()["polarity"] == want
 
 
 def test_feed_score_takes_five_then_drops_blanks(spark, lexicon):
@@ -161,6 +161,7 @@ def test_feed_score_takes_five_then_drops_blanks(spark, lexicon):
     got = {r["fetch_id"]: r for r in S.feed_scores(feeds, lexicon).collect()}
     assert got[1]["score"] == pytest.approx(1 / 3) and got[1]["n_scored"] == 3
     assert got[2]["score"] is None and got[3]["score"] is None
+    assert S.feed_scores(feeds.unionByName(feeds), lexicon).count() == 6       # repeated feeds stay
 
 
 def test_sentiment_labels(spark):

@@ -8,10 +8,9 @@ before that intensifier, is a negator.  Each contribution is clamped to
 [-1, 1]; the title scores the mean of its contributions, 0 when it has none,
 and NULL when the title is NULL.
 
-The lexicon is a small fixed word list.  It is checked against a size bound
-and turned into one literal map word -> (kind, value), so scoring runs row by
-row inside the JVM with no join and no shuffle.  Each title is tokenized once
-and each token looked up once; the lookups are then read by position.
+A lexicon of ordinary size becomes one literal map word -> (kind, value), so
+scoring runs row by row inside the JVM.  A larger one stays a table that the
+words are joined with.
 """
 
 from __future__ import annotations
@@ -21,37 +20,52 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEXICON_WORDS = 50_000
+LITERAL_WORDS = 5_000       # a map is searched word by word, so longer ones are slower than a join
 TOKEN = r"\p{L}+"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    entries: Column   # map<word, struct<kind: string, value: double>>
+    table: DataFrame            # word, entry: struct<kind: string, value: double>
+    literal: Column | None      # the same as a map, if it is short
 
 
-def load_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Lexicon:
-    """Read a (word, kind, value) table into a literal map after a size check."""
-    rows = (lexicon.select("word", "kind", "value").where(F.col("word").isNotNull())
-            .limit(max_words + 1).collect())
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon exceeds {max_words} words")
-    if not rows:
-        return Lexicon(F.create_map().cast("map<string,struct<kind:string,value:double>>"))
+def load_lexicon(lexicon: DataFrame, literal_words: int = LITERAL_WORDS) -> Lexicon:
+    """Read a (word, kind, value) table of any size; of a repeated word the smallest entry counts."""
+    entry = F.struct("kind", F.col("value").cast("double").alias("value"))
+    table = lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(F.min(entry).alias("entry"))
+    rows = table.limit(literal_words + 1).collect()
+    if len(rows) > literal_words:
+        return Lexicon(table, None)
     pairs = []
     for r in sorted(rows, key=lambda r: r["word"]):
-        pairs += [F.lit(r["word"]),
-                  F.struct(F.lit(r["kind"]).alias("kind"), F.lit(float(r["value"])).alias("value"))]
-    return Lexicon(F.create_map(*pairs))
+        pairs += [F.lit(r["word"]), F.struct(F.lit(r["entry"]["kind"]).alias("kind"),
+                                             F.lit(r["entry"]["value"]).alias("value"))]
+    return Lexicon(table, F.create_map(*pairs).cast("map<string,struct<kind:string,value:double>>"))
+
+
+def find_entries(df: DataFrame, words: Column, lex: Lexicon) -> tuple[DataFrame, Column]:
+    """``df`` with a column that maps each row's ``words`` to their lexicon entries.
+
+    Without a literal map, rows with the same words are looked up once, and
+    ``df`` gets the columns ``_words`` and ``_entries``.
+    """
+    if lex.literal is not None:
+        return df, lex.literal
+    keyed = df.withColumn("_words", F.array_sort(F.array_distinct(words)))
+    sought = keyed.select("_words").distinct().select("_words", F.explode("_words").alias("word"))
+    found = sought.join(lex.table, "word").groupBy("_words").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "entry"))).alias("_entries"))
+    return keyed.join(found, "_words", "left"), F.col("_entries")
 
 
 def tokens(title: Column) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(TOKEN), 0)
 
 
-def lookups(toks: Column, lex: Lexicon) -> Column:
+def lookups(toks: Column, entries: Column) -> Column:
     """Per token its lexicon entry (NULL when the word is not in the lexicon)."""
-    return F.transform(toks, lambda t: F.try_element_at(lex.entries, t))
+    return F.transform(toks, lambda t: F.try_element_at(entries, t))
 
 
 def _mean(values: Column, empty: Column) -> Column:
@@ -80,24 +94,20 @@ def score_lookups(lk: Column) -> Column:
 def with_polarity(df: DataFrame, title: str, lex: Lexicon, out: str = "polarity") -> DataFrame:
     """Add the polarity of column ``title``; tokens are looked up in a
     separate projection so they are computed once."""
-    staged = df.withColumn("_lk", lookups(tokens(F.col(title)), lex))
+    found, entries = find_entries(df, tokens(F.col(title)), lex)
+    staged = found.withColumn("_lk", lookups(tokens(F.col(title)), entries))
     scored = staged.withColumn(out, F.when(F.col(title).isNull(), F.lit(None).cast("double"))
                                .otherwise(score_lookups(F.col("_lk"))))
-    return scored.drop("_lk")
+    return scored.select(*df.columns, out)
 
 
-def polarity(title: Column, lex: Lexicon) -> Column:
-    """Polarity of ``title`` as a single expression (for small inputs)."""
-    per = F.transform(F.array(lookups(tokens(title), lex)), lambda lk: score_lookups(lk))
-    return F.when(title.isNull(), F.lit(None).cast("double")).otherwise(F.element_at(per, 1))
+def usable_titles(items: Column, first: int) -> Column:
+    """The titles among a feed's ``first`` items that aren't NULL or empty."""
+    titles = F.transform(F.slice(F.coalesce(items, F.array()), 1, first), lambda x: x["title"])
+    return F.filter(titles, lambda t: t.isNotNull() & (t != ""))
 
 
-def feed_score(items: Column, lex: Lexicon, first: int) -> tuple[Column, Column]:
-    """(n_scored, score) of a feed: the first ``first`` items are taken, then
-    items with a NULL or empty title are dropped; score is the mean polarity of
-    the rest, NULL when none remain."""
-    kept = F.filter(F.slice(F.coalesce(items, F.array()), 1, first),
-                    lambda x: x["title"].isNotNull() & (x["title"] != ""))
-    looked = F.transform(kept, lambda x: lookups(tokens(x["title"]), lex))
-    scores = F.transform(looked, lambda lk: score_lookups(lk))
-    return F.size(kept).cast("int"), _mean(scores, F.lit(None).cast("double"))
+def mean_polarity(titles: Column, entries: Column) -> Column:
+    """Mean polarity of an array of titles, NULL when there is none."""
+    looked = F.transform(titles, lambda t: lookups(tokens(t), entries))
+    return _mean(F.transform(looked, score_lookups), F.lit(None).cast("double"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 from tickwise.functions import columns as C
-from tickwise.functions.polarity import Lexicon, feed_score, with_polarity
+from tickwise.functions.polarity import Lexicon, find_entries, mean_polarity, tokens, usable_titles, with_polarity
 from tickwise.sources.payloads import explode_news, news_items
 
 
@@ -18,9 +18,11 @@ def headline_polarity(feeds: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def feed_scores(feeds: DataFrame, lex: Lexicon, first: int = config.SENTIMENT_ITEMS) -> DataFrame:
-    """One row per feed: n_scored and score (see ``feed_score``).  Row-local."""
-    n, score = feed_score(news_items(), lex, first)
-    return feeds.select("fetch_id", "ticker", "fetched_at", n.alias("n_scored"), score.alias("score"))
+    """One row per feed: how many of its ``first`` items have a title (n_scored) and their mean polarity."""
+    titled = feeds.select("fetch_id", "ticker", "fetched_at", usable_titles(news_items(), first).alias("titles"))
+    found, entries = find_entries(titled, F.flatten(F.transform("titles", tokens)), lex)
+    return found.select("fetch_id", "ticker", "fetched_at", F.size("titles").cast("int").alias("n_scored"),
+                        mean_polarity(F.col("titles"), entries).alias("score"))
 
 
 def label(score: Column, threshold: float = config.SENTIMENT_THRESHOLD) -> Column:

@@ -25,21 +25,19 @@ def start_bar_ingest(spark: SparkSession, folder: str, store: str, checkpoint: s
     return run(writer, trigger)
 
 
-def news_state_stream(feeds: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Running current feed per ticker, (fetched_at, fetch_id) greatest,
-    with its score (update mode)."""
-    scored = S.feed_scores(feeds, lexicon)
-    best = scored.groupBy("ticker").agg(
-        F.max_by(F.struct("fetch_id", "fetched_at", "score"), F.struct("fetched_at", "fetch_id")).alias("f"))
-    return best.select("ticker", "f.fetch_id", "f.fetched_at", "f.score")
-
-
 def start_news_sentiment(spark: SparkSession, folder: str, lexicon: Lexicon, table: str, checkpoint: str,
                          trigger=None):
-    """Keep each ticker's current news sentiment in a versioned table."""
-    stream = news_state_stream(read_landed(spark, folder, "news_feeds"), lexicon)
-    writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: merge_version(df, bid, table, "ticker")))
+    """Keep each ticker's current news sentiment in a versioned table.
+
+    The stream's state is each ticker's current feed; a feed is scored when it
+    becomes the current one.
+    """
+    def keep(feeds: DataFrame, batch_id: int) -> None:
+        scores = S.feed_scores(feeds, lexicon).drop("n_scored")
+        merge_version(scores, batch_id, table, "ticker")
+
+    stream = S.current_feed(read_landed(spark, folder, "news_feeds"))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep)
     return run(writer, trigger)
 
 
