@@ -227,8 +227,16 @@ def page_text(nodes: list[Node], kept: set[int]) -> str:
 
 
 def learn_pages(pages: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
-    """Trees learned from ``sample`` pages at most, chosen by a hash of the url and html."""
-    chosen = (pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample).collect())
+    """Trees learned from ``sample`` different pages at most, chosen by a hash of the html.
+
+    Copies are merged and most pages ruled out before any page leaves its
+    executor, so what reaches the driver doesn't grow with the table.
+    """
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    different = hashed.agg(F.approx_count_distinct("hash")).first()[0]
+    chance = F.pmod("hash", F.lit(1 << 40)) / (1 << 40)
+    chosen = (hashed.where(chance < 2 * sample / max(1, different)).groupBy("hash").agg(F.min("html").alias("html"))
+              .orderBy("hash").limit(sample).collect())
     parsed = [parse(r["html"]) for r in chosen]
     if not parsed:
         return BoostedTrees()
