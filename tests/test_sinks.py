@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tests.helpers import download_rows, frame
+from tickwise import session
 from tickwise.sources import history, sinks, tables
 
 FETCH = dt.datetime(2024, 2, 1, 12)
@@ -86,3 +87,14 @@ def test_history_grows_after_an_empty_first_load(spark, sf01):
     for batch in (raw.limit(0), raw, raw):
         history.load_downloads(spark, batch, store)
     assert history.read_history(spark, store).count() == history.first_landing(raw).count()
+
+
+def test_dropping_copies_leaves_other_tables(spark, monkeypatch):
+    monkeypatch.setattr(session, "_copies", [])
+    kept = f"{session.run_dir(spark, 'kept')}/table"
+    spark.range(3).write.parquet(kept)
+    copy = session.materialize(spark.range(5))
+    path = copy.inputFiles()[0]
+    assert copy.count() == 5
+    session.drop_copies(spark)
+    assert not session.exists(spark, path) and session.exists(spark, kept)

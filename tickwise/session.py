@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,15 +50,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path for it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, found = storage(spark, path)
+    return system.exists(found)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tickwise/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    path = f"{checkpoint_root(spark)}/tickwise/{name}/{uuid.uuid4().hex}"
+    system, found = storage(spark, path)
+    system.mkdirs(found)
     return path
 
 
+_copies: list[str] = []     # written by this process and not yet dropped
+
+
 def materialize(df):
     """Write ``df`` once as Parquet under the checkpoint folder and continue
     from the written table.
@@ -67,9 +79,22 @@ def materialize(df):
     Used where one job reads the same intermediate table in several branches:
     the branches then scan the stored copy (with column pruning and filter
     push-down) instead of recomputing it, the lineage is cut, and the copy
-    survives the loss of the executors that made it.
+    survives the loss of the executors that made it.  It stays until
+    ``drop_copies`` is called.
     """
     spark = df.sparkSession
     path = run_dir(spark, "materialized")
+    _copies.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_copies(spark: SparkSession) -> None:
+    """Delete all tables that ``materialize`` wrote in this process.
+
+    For long sessions, once the results of earlier jobs are stored or no longer
+    needed: DataFrames that read a deleted copy can't be computed again.
+    """
+    while _copies:
+        system, found = storage(spark, _copies.pop())
+        system.delete(found, True)
