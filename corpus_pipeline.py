@@ -16,8 +16,14 @@ from tickwise.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language: NULL or letterless texts."""
-    found = languages.identify_language(docs, languages.learn_languages(docs))
+    """Drop documents without any language: NULL or letterless texts.
+
+    Without a labelled document no language can be told, so every text with a letter stays.
+    """
+    model = languages.learn_languages(docs)
+    if not model.languages:
+        return docs.where(languages.has_letter())
+    found = languages.identify_language(docs, model)
     return found.where(F.col("lang_pred") != languages.UNDETERMINED).select(docs.columns)
 
 

@@ -92,6 +92,11 @@ class LanguageFilter:
         return [self.languages[i] for i in best], top / np.maximum(votes.sum(axis=1), 1e-9)
 
 
+def has_letter() -> Column:
+    """Whether ``text`` can have a language: it isn't NULL and holds a letter."""
+    return F.coalesce(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def labelled_texts(docs: DataFrame, rows: Column, sample: int = SAMPLE) -> dict[str, list[bytes]]:
     """About ``sample`` texts of each language among ``rows``, chosen by a hash of the id.
 
