@@ -28,12 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.select(F.coalesce("component_id", F.lit(-1)).alias("doc_id")).distinct()
-    named = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
-    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(-1))).select(docs.columns)
+    """Keep the document with the smallest doc_id of each near-duplicate group.
+
+    Rows are told apart by a key of their own, as a doc_id may be missing or repeated.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    ids = rows.select("row", F.col("document.doc_id").alias("own_id"))
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "row")).alias("first")))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

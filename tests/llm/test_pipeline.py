@@ -20,3 +20,13 @@ def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
     for lang in (None, "en"):
         kept = corpus_pipeline.keep_known_languages(spark, documents(spark, texts, lang=lang), "")
         assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
+
+
+def test_only_near_duplicates_are_dropped(spark):
+    texts = ["the river runs past a stone house", "clouds over the quiet garden tomorrow", "seven trees walk slowly home",
+             "nobody reads the old letters again", "a green boat waits below the bridge"]
+    docs = documents(spark, [*texts, texts[0], texts[1], texts[1], texts[2]], [None, None, 7, 7, -1, 5, 9, 3, None])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = zip(texts, [5, 3, 7, 7, -1], strict=True)
+    assert sorted(((r["text"], r["doc_id"]) for r in kept.collect()), key=str) == sorted(want, key=str)
