@@ -15,6 +15,16 @@ from tickwise.llm.queries import read, tokenizer_file
 from tickwise.session import materialize
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one struct of the other columns, so that none of them clashes with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"))
+
+
+def unpack(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the text as it is now."""
+    return packed.select(*[F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language: NULL or letterless texts.
 
@@ -23,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = languages.learn_languages(docs)
     if not model.languages:
         return docs.where(languages.has_letter())
-    found = languages.identify_language(docs, model)
-    return found.where(F.col("lang_pred") != languages.UNDETERMINED).select(docs.columns)
+    found = languages.identify_language(pack(docs), model)
+    return unpack(found.where(F.col("lang_pred") != languages.UNDETERMINED), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,14 +52,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has, and count the characters anew."""
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", "lang", "source", "n_chars"))
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    cut = unpack(repeats.remove_repeats(pack(docs)), docs)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a notable share of benchmark passages."""
-    marked = contamination.mark_passages(docs, read(spark, root, "benchmark"))
-    return marked.where(~contamination.is_contaminated()).select(docs.columns)
+    marked = contamination.mark_passages(pack(docs), read(spark, root, "benchmark"))
+    return unpack(marked.where(~contamination.is_contaminated()), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

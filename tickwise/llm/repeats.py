@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickwise.llm.ranges import LOWEST, with_range
 from tickwise.llm.text import WHITESPACE_WORDS, Words, chunks, cover
@@ -158,19 +160,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
         chosen = own.candidates(_bits(answers, 1, probes, slices)[inverse])
         return _parcels(key[0], own.firsts(chosen)[0], slices, 2, np.uint64)
 
-    def cut(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = _Range(frame, window)
+    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        # only what is needed passes through pandas, which would round large numbers beside a NULL
+        frame = rows.select(["doc_id", "text", "__missing"]).to_pandas()
+        own, answers = _Range(frame.assign(__row=np.arange(len(frame))), window), answers.to_pandas()
         probes, inverse = own.probes()
         chosen = own.candidates(_bits(answers, 1, probes, slices)[inverse])
         values, inverse, repeated = own.firsts(chosen)
         repeated |= _bits(answers, 2, values, slices)[inverse]
         gone = cover(own.at[chosen[repeated]], window, len(own.text_of))
-        out = own.frame.drop(columns="__order")
-        out["n_words"] = np.diff(own.first)
-        out["n_removed"] = np.add.reduceat(np.append(gone, False), own.first[:-1]) * (out["n_words"] > 0)
-        out["text"] = [None if missing else _without(t, gone[a:b]) for t, missing, a, b in zip(
-            out["text"], out["__missing"], own.first, own.first[1:], strict=False)]
-        return out[[f.name for f in result]]
+        n_words = np.diff(own.first)
+        text = [None if missing else _without(t, gone[a:b]) for t, missing, a, b in zip(
+            own.frame["text"], own.frame["__missing"], own.first, own.first[1:], strict=False)]
+        new = {"text": pa.array(text, rows.schema.field("text").type), "n_words": pa.array(n_words),
+               "n_removed": pa.array(np.add.reduceat(np.append(gone, False), own.first[:-1], dtype=np.int64) * (n_words > 0))}
+        kept = rows.take(pa.array(own.frame["__row"]))
+        # Spark compares the types with its own, down to the time zone and the names inside lists
+        return pa.table({f.name: new[f.name] if f.name in new else kept[f.name].cast(to_arrow_type(f.dataType))
+                         for f in result})
 
     probes = texts.groupBy("__range").applyInPandas(send_blocks, _PARCEL)
     hits = probes.groupBy("slice").applyInPandas(lambda f: _answer(f, _blocks_hit, np.uint32), _PARCEL)
@@ -179,7 +186,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
     result = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
     return texts.groupBy("__range").cogroup(
-        hits.unionByName(repeats).groupBy("range_no")).applyInPandas(cut, result)
+        hits.unionByName(repeats).groupBy("range_no")).applyInArrow(cut, result)
 
 
 def _without(text: bytes, gone: np.ndarray) -> str:
