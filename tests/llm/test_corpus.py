@@ -171,6 +171,17 @@ def test_languages_are_told_apart(spark, none):
     assert {r["lang_pred"] for r in languages.identify_language(odd, untaught).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_slot(spark):
+    rng = random.Random(4)
+    made = []
+    for x in range(130):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(5)]
+        made += [(10 * x + i, " ".join(rng.choices(words, k=9)), f"x{x}", 0) for i in range(10)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    found = languages.identify_language(docs, languages.learn_languages(docs))
+    assert found.where("lang_pred = lang").count() == len(made)
+
+
 def test_quality_is_learned_from_labels(spark, docs):
     rng = random.Random(2)
     made = [(i, " ".join(w + "***" * (i % 2) for w in rng.choices(VOCABULARY, k=30)), None, 0) for i in range(300)]

@@ -3,6 +3,7 @@
 A Bloom filter per language would be asked once per language and n-gram.  Here
 the filters lie bit-sliced in one array: a slot's bit ``i`` belongs to language
 ``i``, so combining the slots of an n-gram returns every language that has it.
+Each 64 languages have an array of their own.
 A text's language is the one with the most n-grams in its filter, after taking
 off the share that the filter answers by accident.
 """
@@ -51,12 +52,10 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageFilter:
-    """Filters of up to 64 languages."""
+    """Filters of any number of languages, 64 to a slot array."""
 
     def __init__(self, languages: list[str], texts: dict[str, list[bytes]], slot_bits: int = SLOT_BITS):
-        if len(languages) > 64:
-            raise ValueError("a filter holds 64 languages at most")
-        self.languages, self.slots = languages, np.zeros(1 << slot_bits, np.uint64)
+        self.languages, self.slots = languages, np.zeros((-(-len(languages) // 64), 1 << slot_bits), np.uint64)
         self.shift = np.uint64(64 - slot_bits)
         counted = []
         for name in languages:
@@ -70,8 +69,9 @@ class LanguageFilter:
         for i, (grams, share) in enumerate(counted):
             own = grams[share >= COMMON * highest[np.searchsorted(every, grams)]]
             for slot in self._places(own):
-                np.bitwise_or.at(self.slots, slot, np.uint64(1 << i))
-        bits = [np.count_nonzero(self.slots & np.uint64(1 << i)) / len(self.slots) for i in range(len(languages))]
+                np.bitwise_or.at(self.slots[i // 64], slot, np.uint64(1 << i % 64))
+        bits = [np.count_nonzero(self.slots[i // 64] & np.uint64(1 << i % 64)) / (1 << slot_bits)
+                for i in range(len(languages))]
         self.accident = np.array(bits) ** 2     # two slots set by other n-grams
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +81,12 @@ class LanguageFilter:
         """Language and score of each text; the score is the winner's share of the evidence."""
         owners, hashes = _grams(texts)
         first, second = self._places(hashes)
-        found = self.slots[first] & self.slots[second]
         total = np.bincount(owners, minlength=len(texts))
         votes = np.zeros((len(texts), len(self.languages)))
         for i, accident in enumerate(self.accident):
-            has = np.bincount(owners[(found >> np.uint64(i) & np.uint64(1)).astype(bool)], minlength=len(texts))
+            if i % 64 == 0:
+                found = self.slots[i // 64][first] & self.slots[i // 64][second]
+            has = np.bincount(owners[(found >> np.uint64(i % 64) & np.uint64(1)).astype(bool)], minlength=len(texts))
             votes[:, i] = np.clip((has - accident * total) / (1 - accident), 0, None)
         best = votes.argmax(axis=1)
         top = votes[np.arange(len(texts)), best]
