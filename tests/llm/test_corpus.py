@@ -225,6 +225,19 @@ def test_pages_lose_their_furniture(spark):
     assert main_text.extract_main_text(pages.limit(0), main_text.learn_pages(pages.limit(0))).count() == 0
 
 
+def test_markup_slips_lose_no_text():
+    def text(html):
+        nodes = main_text.parse(html)
+        return main_text.page_text(nodes, {id(n) for n in nodes}).split("\n")
+
+    for slip in ("<svg class='i' />", "<svg/>", "<button>", "<select name=s>", "<object data=x>", "<noscript>", "<a href=\"x\"\">",
+                 "<a title='it's'>", "<a href=x'>", "<script>t = '<a b=\"'</script>", "<a title='1 > 0' href=\"a>b\">"):
+        page = f"<body><p>{slip}</p><p>First</p>{slip}<p>Second</p><button>No</button><svg><text>no</text></svg><p>Third</p>"
+        assert text(page) == ["First", "Second", "Third"], slip
+    assert text("<head><title>T</title><p>No body tag") == ["No body tag"]
+    assert text("<p>One</p><style>p {}") == ["One"]
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
     turns = [(c, t, *talk[t]) for c, n in ((1, 1), (2, 3), (3, 4), (4, 4)) for t in range(n)]

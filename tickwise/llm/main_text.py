@@ -20,12 +20,16 @@ from pyspark.sql import types as T
 SAMPLE = 400                # pages learned from
 TREES, DEPTH, RATE = 30, 3, 0.3
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# a tag ends at the first > outside a value; only a quote right after = opens a quoted value
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)
+    ((?:[^>=]++|=(?:\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?)*+)>|<[!?][^>]*>""", re.S | re.X)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements without content, elements whose content isn't page text, and inline elements.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("script style title head noscript template svg textarea select button iframe object".split())
+#: Hidden elements with nothing but text inside, which last to the page's end if they aren't closed.
+_RAW = frozenset("script style title textarea iframe".split())
 _INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr""".split())
 #: What an opening tag closes when it is still open.
@@ -55,10 +59,8 @@ def parse(html: str) -> list[Node]:
     """The page's block elements, parents first.  Inline elements belong to their block."""
     node = root = Node("html", None)
     nodes, at, link = [root], 0, 0
-    hidden = None
-    for m in _TOKEN.finditer(html):
-        if m.start() < at:
-            continue
+    unclosed: set[str] = set()
+    while m := _TOKEN.search(html, at):
         if m.start() > at:
             _add_text(node, html[at:m.start()], link)
         at = m.end()
@@ -66,11 +68,7 @@ def parse(html: str) -> list[Node]:
             continue
         tag = m[2].lower()
         if tag in _HIDDEN and not m[1]:
-            hidden = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(html, at)
-            if tag in ("head", "object", "noscript", "template"):      # these end where the body starts, if not closed
-                body = re.compile("<body", re.I).search(html, at)
-                hidden = hidden or body and re.compile("").match(html, body.start())
-            at = hidden.end() if hidden else len(html)
+            at = _after_hidden(html, tag, m[3], at, unclosed)
         elif tag in _INLINE:
             node.tags += 1
             link = link + (-1 if m[1] else 1) if tag == "a" else link
@@ -101,6 +99,32 @@ def parse(html: str) -> list[Node]:
     return nodes
 
 
+def _after_hidden(html: str, tag: str, attributes: str, at: int, unclosed: set[str]) -> int:
+    """Where the page goes on after a hidden element whose opening tag ends at ``at``.
+
+    Of an element that isn't closed only the tag is skipped, as the page's text may follow.  ``unclosed`` collects
+    the names of which no tag follows.
+    """
+    if tag == "svg" and attributes.endswith("/"):
+        return at
+    if tag not in unclosed:
+        # a button, select or svg that starts before the last one ended shows that the last one wasn't closed
+        opening = "/?" if tag in ("button", "select", "svg") else "/"
+        end = re.compile(f"<({opening}){re.escape(tag)}(?![\\w-])[^>]*>", re.I).search(html, at)
+        if end and end[1]:
+            return end.end()
+        if not end:
+            unclosed.add(tag)
+    if tag in _RAW:
+        return len(html)
+    if tag in ("head", "object", "noscript", "template") and "body" not in unclosed:
+        body = re.compile("<body", re.I).search(html, at)       # these end where the body starts, if not closed
+        if body:
+            return body.start()
+        unclosed.add("body")
+    return at
+
+
 def _add_text(node: Node, text: str, link: int) -> None:
     if text:
         node.parts.append(text)
