@@ -225,6 +225,18 @@ def test_pages_lose_their_furniture(spark):
     assert main_text.extract_main_text(pages.limit(0), main_text.learn_pages(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='content-sidebar-wrap'"])
+def test_wrappers_named_like_furniture_keep_their_article(spark, wrapper, tag):
+    html = [f"<body><{wrapper}><nav><a href=/>Home</a> <a href=/n>News</a></nav><{tag}><h1>Line {i}</h1><p>Text {i} of a longer"
+            f" story that says something</p><p>And goes on for a while</p></{tag}><div class=sidebar><article class=comment>"
+            f"<p>Nice!</p></article></div></{wrapper.split()[0]}><footer>About us</footer>" for i in range(12)]
+    pages = spark.createDataFrame(enumerate(html), "page_id long, html string")
+    for r in main_text.extract_main_text(pages, main_text.learn_pages(pages)).collect():
+        i = r["page_id"]
+        assert r["text"] == f"Line {i}\nText {i} of a longer story that says something\nAnd goes on for a while"
+
+
 def test_markup_slips_lose_no_text():
     def text(html):
         nodes = main_text.parse(html)

@@ -41,6 +41,8 @@ consent cookie cookies disqus dialog footer form gdpr header login masthead menu
 notice pager pagination popup promo promoted recommended related replies reply search share sharing sidebar signup skip
 social sponsor sponsored subscribe tags toolbar widget""".split())
 CONTENT = frozenset("article body content entry main post story text".split())
+#: Elements that are furniture however much of the page's text they hold.
+_BESIDE = frozenset("aside dialog footer header menu nav".split())
 
 
 class Node:
@@ -138,22 +140,46 @@ def _words(node: Node) -> set[str]:
     return {node.tag, *re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower())}
 
 
+def _totals(nodes: list[Node], values: list[int]) -> dict[int, int]:
+    """The sum of ``values`` over each node's subtree."""
+    total = {id(n): v for n, v in zip(nodes, values, strict=True)}
+    for n in reversed(nodes[1:]):
+        total[id(n.parent)] += total[id(n)]
+    return total
+
+
+def furniture(nodes: list[Node], words: list[set[str]], size: dict[int, int]) -> list[bool]:
+    """Whether each element is marked as page furniture.
+
+    Marks don't count on what is wrapped around the page's content, such as a page-wide form or a
+    "content-sidebar-wrap": elements with the largest unmarked <article> or <main> inside or, if there is none, with
+    most of the page's text.
+    """
+    marked = [bool(w & FURNITURE) for w in words]
+    core = max((n for n, m in zip(nodes, marked, strict=True) if n.tag in ("article", "main") and not m),
+               key=lambda n: size[id(n)], default=None)
+    around = set()
+    if core:
+        while core := core.parent:
+            around.add(id(core))
+    else:
+        around = {id(n) for n in nodes if n.tag not in _BESIDE and 2 * size[id(n)] > size[id(nodes[0])]}
+    return [m and id(n) not in around for n, m in zip(nodes, marked, strict=True)]
+
+
 def features(nodes: list[Node]) -> np.ndarray:
     """One row for each node; sizes count the whole subtree."""
-    size, links, tags, inner = ({id(n): v for n, v in zip(nodes, values, strict=True)} for values in (
+    size, links, tags, inner = (_totals(nodes, values) for values in (
         [n.size for n in nodes], [n.links for n in nodes], [n.tags + 1 for n in nodes], [1] * len(nodes)))
-    for n in reversed(nodes[1:]):
-        for total in (size, links, tags, inner):
-            total[id(n.parent)] += total[id(n)]
+    named = [_words(n) for n in nodes]
     rows, above = [], {}
     whole = max(1, size[id(nodes[0])])
-    for n in nodes:
-        words, parent = _words(n), n.parent
-        depth, furniture, content = above.get(id(parent), (0, 0, 0))
-        own = bool(words & FURNITURE)
-        above[id(n)] = depth + 1, furniture + own, content + bool(words & CONTENT)
+    for n, words, own in zip(nodes, named, furniture(nodes, named, size), strict=True):
+        parent = n.parent
+        depth, marks, content = above.get(id(parent), (0, 0, 0))
+        above[id(n)] = depth + 1, marks + own, content + bool(words & CONTENT)
         siblings = len(parent.children) if parent else 1
-        rows.append((own, furniture, bool(words & CONTENT), content, depth, size[id(n)], size[id(n)] / whole,
+        rows.append((own, marks, bool(words & CONTENT), content, depth, size[id(n)], size[id(n)] / whole,
                      links[id(n)] / max(1, size[id(n)]), size[id(n)] / tags[id(n)], inner[id(n)], n.number, siblings,
                      n.number / siblings, size[id(n)] / max(1, size[id(parent)]) if parent else 1))
     return np.array(rows, np.float32)
@@ -165,8 +191,9 @@ def presumed(nodes: list[Node]) -> np.ndarray:
     A header inside an article is still a header.
     """
     dropped: dict[int, bool] = {}
-    for n in nodes:
-        dropped[id(n)] = dropped.get(id(n.parent), False) or bool(_words(n) & FURNITURE)
+    marked = furniture(nodes, [_words(n) for n in nodes], _totals(nodes, [n.size for n in nodes]))
+    for n, own in zip(nodes, marked, strict=True):
+        dropped[id(n)] = dropped.get(id(n.parent), False) or own
     return np.array([not dropped[id(n)] for n in nodes], np.float64)
 
 
