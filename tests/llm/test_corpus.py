@@ -122,6 +122,12 @@ def test_simhash_groups_are_the_linked_components(spark, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_simhash_links_at_an_odd_distance(spark):
+    frame = spark.createDataFrame([(p,) for p in (0, 2, 3, 32)], "fingerprint long")
+    found = simhash.components(simhash.links(frame, 1)).collect()
+    assert {r["node"]: r["root"] for r in found} == {0: 0, 2: 0, 3: 0, 32: 0}
+
+
 def test_simhash_of_odd_rows(spark, docs, rows):
     got = {key(r["doc_id"]): r for r in simhash.near_duplicates(docs).collect()}
     wordless = [r[0] for r in rows if not (r[1] or "").encode().split()]

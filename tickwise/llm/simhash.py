@@ -128,9 +128,16 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
             made.append((own[at, None] ^ masks).ravel())
             owner.append(np.repeat(at, len(masks)))
         made, owner = np.concatenate(made), np.concatenate(owner)
-        order = np.argsort(made)
-        same = np.flatnonzero(made[order[1:]] == made[order[:-1]])
-        a, b = owner[order[same]], owner[order[same + 1]]
+        if distance % 2:
+            # two at a variant can be a bit too far apart, but one within the smaller half is near all of them
+            order = np.lexsort((np.bitwise_count(own[owner] ^ made) > distance // 2, made))
+            starts = np.flatnonzero(np.diff(made[order], prepend=~made[order[:1]]))
+            first = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
+            a, b = owner[first[first != order]], owner[order[first != order]]
+        else:
+            order = np.argsort(made)
+            same = np.flatnonzero(made[order[1:]] == made[order[:-1]])
+            a, b = owner[order[same]], owner[order[same + 1]]
         near = np.bitwise_count(own[a] ^ own[b]) <= distance
         a, b = a[near], b[near]
         if distance % 2 == 0:       # then all that share a variant are near each other
