@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import (
     chats,
     contamination,
+    exact_copies,
     languages,
     main_text,
     pieces,
@@ -106,3 +107,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """All conversations as chat text, without snapshots of longer ones."""
     return chats.render_conversations(read(spark, root, "conversations"))
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have equal texts, and which row of each group stays."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    hashed = docs.withColumn("text_sha256", F.sha2(exact_copies.single_spaced(), 256))
+    return exact_copies.find_exact_copies(hashed).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
