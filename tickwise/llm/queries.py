@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import (
     chats,
     contamination,
+    divergence,
     exact_copies,
     languages,
     main_text,
@@ -114,3 +115,8 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     hashed = docs.withColumn("text_sha256", F.sha2(exact_copies.single_spaced(), 256))
     return exact_copies.find_exact_copies(hashed).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source differ from its language's and other sources'."""
+    return divergence.source_divergence(read(spark, root, "documents"))
