@@ -13,6 +13,7 @@ from tickwise.llm import (
     divergence,
     exact_copies,
     languages,
+    lexical_search,
     main_text,
     pieces,
     quality,
@@ -120,3 +121,9 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def source_audit(spark: SparkSession, root: str) -> DataFrame:
     """How the words of each source differ from its language's and other sources'."""
     return divergence.source_divergence(read(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item's words best."""
+    found = lexical_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
