@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import forecast as FC
+from tickwise.plans import backtests
 
 START = dt.datetime(2023, 1, 2)
 
@@ -80,3 +81,45 @@ def test_reruns_are_identical_and_partitioning_only_touches_last_bits(spark):
     spread = FC.seasonal(df.repartition(7)).toPandas().sort_values("ds")["yhat"].to_numpy()
     assert np.array_equal(first, again)
     assert np.allclose(first, spread, rtol=1e-9, atol=0)
+
+
+def test_any_cutoff_equals_a_ridge_fit_of_its_own_rows():
+    """Running sums against the design matrix of the bars up to the cut-off."""
+    rng = np.random.default_rng(2)
+    day = np.sort(rng.choice(np.arange(19_000, 20_200), 800, replace=False)).astype(float)
+    close = 80 + np.cumsum(rng.normal(size=800)) + np.sin(day)
+    series = FC._Series(day, close, [30, 31, 300, 800])
+    for n in (30, 31, 300, 800):
+        betas, terms = series.fit(n)
+        x = np.column_stack([np.ones(n), (day[:n] - day[n - 1]) / terms["span"],
+                             np.maximum(terms["changes"] - day[:n, None] + day[0], 0) / terms["span"],
+                             FC._waves(day[:n])[:, :terms["waves"]]])
+        for beta, weights in zip(betas, FC.RIDGE_WEIGHTS, strict=True):
+            ridge = np.array([FC.RIDGE_LEVEL, weights["slope"]] + [weights["changes"]] * len(terms["changes"])
+                             + [weights["weekly"]] * min(6, terms["waves"]) + [weights["yearly"]] * max(0, terms["waves"] - 6))
+            stacked = np.vstack([x, np.diag(np.sqrt(ridge * n))])
+            want = np.linalg.lstsq(stacked, np.concatenate([close[:n], np.zeros(x.shape[1])]), rcond=None)[0]
+            assert np.allclose(x @ beta, x @ want, atol=1e-4)
+        assert np.allclose(series.curves(betas, terms, day[:n] - day[0]), x @ betas.T)
+    assert series.fit(800)[1]["waves"] == 26 and len(series.fit(800)[1]["changes"]) == 25
+
+
+def test_forecasts_are_no_worse_than_the_last_close(spark, sf01):
+    naive, model = backtests.forecast_backtest(spark, sf01).agg(F.avg("naive_mae"), F.avg("model_mae")).first()
+    assert model <= naive * 1.001
+
+
+def test_a_pattern_that_came_true_before_is_forecast(spark):
+    days = trading_days(200)
+    values = [100 + 5 * (d.weekday() == 0) + 0.1 * i for i, d in enumerate(days)]
+    models = FC.fit_models(bars(spark, "W", days, values), spark.createDataFrame([("W", 180)], "ticker string, n_train int"))
+    later = bars(spark, "W", days, values).where("n > 180").join(models, "ticker").select("close", FC.forecast("ts").alias("y"))
+    assert later.select(F.avg(F.abs(F.col("close") - F.col("y")))).first()[0] < 0.5
+
+
+def test_a_failed_fit_stays_with_its_ticker(spark):
+    days = trading_days(40)
+    both = bars(spark, "BAD", days, [math.inf] * 40).unionByName(bars(spark, "GOOD", days, range(1, 41)))
+    got = {r["ticker"]: r for r in FC.seasonal(both).groupBy("ticker").agg(
+        F.count("yhat").alias("n"), F.count("error").alias("errors")).collect()}
+    assert (got["BAD"]["n"], got["GOOD"]["errors"]) == (0, 0) and got["BAD"]["errors"] == got["GOOD"]["n"] == 70

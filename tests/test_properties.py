@@ -1,9 +1,12 @@
-"""Indicator properties on generated series, against a direct pandas
-computation of the same definitions, with blocks small enough that every
-ticker is split over several tasks."""
+"""Indicator properties on generated series, against the same definitions
+worked out bar by bar, with blocks small enough that every ticker is split over
+several tasks."""
 
 from __future__ import annotations
 
+import math
+import statistics
+
 import numpy as np
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -13,18 +16,30 @@ from tests.helpers import series
 from tickwise.operators import indicators as I
 
 
-def brute(closes: list[float]) -> pd.DataFrame:
-    c = pd.Series(closes, dtype=float)
-    d = c.diff()
-    g = d.where(d > 0, 0).rolling(14).mean()
-    l_ = (-d.where(d < 0, 0)).rolling(14).mean()
-    rsi = (100 * g / (g + l_)).where((g + l_) > 0)
-    e12 = c.ewm(span=12, adjust=False).mean()
-    e26 = c.ewm(span=26, adjust=False).mean()
-    m = e12 - e26
-    mid, sd = c.rolling(20).mean(), c.rolling(20).std()
-    return pd.DataFrame({"rsi": rsi, "macd": m, "signal": m.ewm(span=9, adjust=False).mean(),
-                         "upper": mid + 2 * sd, "middle": mid, "lower": mid - 2 * sd})
+def smoothed(values: list[float], span: int) -> list[float]:
+    """Each value moves the level by 2 / (span + 1) of its distance to it."""
+    levels = values[:1]
+    for value in values[1:]:
+        levels.append(levels[-1] + (value - levels[-1]) * 2 / (span + 1))
+    return levels
+
+
+def by_hand(closes: list[float]) -> pd.DataFrame:
+    """The indicators of each bar, worked out from the bars its definition names."""
+    moves = [0.0] + [after - before for before, after in zip(closes, closes[1:], strict=False)]
+    macd = [a - b for a, b in zip(smoothed(closes, 12), smoothed(closes, 26), strict=True)]
+    rows = []
+    for i, (line, signal) in enumerate(zip(macd, smoothed(macd, 9), strict=True)):
+        row = {"macd": line, "signal": signal}
+        if i >= 13:
+            rises = sum(m for m in moves[i - 13:i + 1] if m > 0)
+            falls = -sum(m for m in moves[i - 13:i + 1] if m < 0)
+            row["rsi"] = 100 * rises / (rises + falls) if rises or falls else math.nan
+        if i >= 19:
+            middle, spread = statistics.mean(closes[i - 19:i + 1]), statistics.stdev(closes[i - 19:i + 1])
+            row |= {"middle": middle, "upper": middle + 2 * spread, "lower": middle - 2 * spread}
+        rows.append(row)
+    return pd.DataFrame(rows, columns=["rsi", "macd", "signal", "upper", "middle", "lower"])
 
 
 prices = st.lists(st.one_of(st.floats(1, 1000, allow_nan=False), st.sampled_from([50.0])), min_size=1, max_size=160)
@@ -35,7 +50,7 @@ prices = st.lists(st.one_of(st.floats(1, 1000, allow_nan=False), st.sampled_from
 def test_indicators_match_direct_definition(spark, closes, block):
     got = (I.add_indicators(series(spark, closes), {"rsi", "macd", "bands"}, max_block_rows=block)
            .orderBy("n").toPandas())
-    want = brute(closes)
+    want = by_hand(closes)
     assert len(got) == len(closes)
     for c in ["rsi", "macd", "signal", "upper", "middle", "lower"]:
         a, b = got[c].to_numpy(dtype=float), want[c].to_numpy(dtype=float)
@@ -70,9 +85,8 @@ def test_ema_spans_of_very_different_lengths(spark):
     closes = [100 + (i * 7919 % 101) / 10 for i in range(9000)]
     got = I.add_indicators(series(spark, closes), {"ema", "macd"}, ema_spans=(12, 200), macd_spans=(5, 100, 9)).toPandas()
     got = got.sort_values("n").reset_index(drop=True)
-    x = pd.Series(closes)
-    ema = {s: x.ewm(span=s, adjust=False).mean() for s in (5, 12, 100, 200)}
+    ema = {span: np.array(smoothed(closes, span)) for span in (5, 12, 100, 200)}
     macd = ema[5] - ema[100]
     for name, want in {"ema_12": ema[12], "ema_200": ema[200], "macd": macd,
-                       "signal": macd.ewm(span=9, adjust=False).mean()}.items():
+                       "signal": np.array(smoothed(list(macd), 9))}.items():
         assert (got[name] - want).abs().max() < 1e-9, name

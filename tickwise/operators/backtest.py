@@ -99,15 +99,13 @@ def forecast_errors(bars: DataFrame, periods: int = config.FORECAST_PERIODS,
                .withColumn("cutoff", F.explode(F.array(F.last_day("origin"), F.last_day(F.add_months("_m", 1)))))
                .where(F.col("cutoff") < F.to_date("_next"))
                .select("ticker", "cutoff", "origin", "n_train", "last_close"))
-    fits = cutoffs.select("ticker", "n_train").distinct()
-    name = F.concat(F.col("n_train").cast("string"), F.lit(" "), F.col("ticker"))       # one series per fit
-    training = bars.join(fits, "ticker").where("n <= n_train").select(
-        name.alias("ticker"), "ts", "close", "n", F.col("n_train").cast("long").alias("n_total"))
-    predicted = FC.seasonal(training, periods, min_bars).where("is_future").select(
-        F.col("ticker").alias("_fit"), F.col("ds").alias("ts"), "yhat")
-    tests = (cutoffs.join(bars.select("ticker", "ts", "close", "n"), "ticker")
-             .where((F.col("n") > F.col("n_train")) & (F.col("ts") <= reach)).withColumn("_fit", name))
-    return (tests.join(predicted, ["_fit", "ts"], "left").groupBy("ticker", "cutoff")
+    models = FC.fit_models(bars, cutoffs)
+    # a month end meets only the bars of the months that its forecast reaches
+    ahead = cutoffs.withColumn("_m", F.explode(F.sequence(F.trunc("origin", "month").cast("date"),
+                                                          F.trunc(reach, "month").cast("date"), F.expr("INTERVAL 1 MONTH"))))
+    later = bars.select("ticker", F.trunc(F.to_date("ts"), "month").alias("_m"), "ts", "close", "n")
+    tests = ahead.join(later, ["ticker", "_m"]).where((F.col("n") > F.col("n_train")) & (F.col("ts") <= reach))
+    return (tests.join(models, ["ticker", "n_train"], "left").groupBy("ticker", "cutoff")
             .agg(F.max("n_train").cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
                  F.avg(F.abs(F.col("close") - F.col("last_close"))).alias("naive_mae"),
-                 F.avg(F.abs(F.col("close") - F.col("yhat"))).alias("model_mae")))
+                 F.avg(F.abs(F.col("close") - FC.forecast("ts"))).alias("model_mae")))

@@ -80,14 +80,11 @@ def symbol_report_frame(requests: DataFrame, positioned: DataFrame, quotes: Data
     snap = R.snapshot(tails, key=("request_id", "pos", "ticker")).drop("ticker") \
         .withColumnRenamed("change_pct", "bar_change_pct")
 
-    # one fit for each ticker and newest bar that some request knew
-    known = batch.select("ticker", "n_asof").distinct().withColumn("series", F.concat_ws(" ", "n_asof", "ticker"))
-    wanted = (positioned.select("ticker", "ts", "close", "n").join(known, "ticker").where("n <= n_asof")
-              .select(F.col("series").alias("ticker"), "ts", "close", "n", F.col("n_asof").alias("n_total")))
-    fitted = FC.horizon(FC.seasonal(wanted)).select(F.col("ticker").alias("series"), "horizon_ds", "yhat")
-    horizon = known.join(fitted, "series").select(
-        "ticker", "n_asof", F.col("horizon_ds").alias("forecast_ds"), F.col("yhat").alias("forecast_yhat"),
-        FC.horizon_line("ticker", "yhat").alias("forecast_line"))
+    # one model for each ticker and newest bar that some request knew
+    known = batch.where(F.col("n_asof") >= config.FORECAST_MIN_BARS).select("ticker", F.col("n_asof").alias("n_train")).distinct()
+    horizon = FC.horizons(positioned, known).select(
+        "ticker", F.col("n_train").alias("n_asof"), F.col("horizon_ds").alias("forecast_ds"),
+        F.col("yhat").alias("forecast_yhat"), F.col("line").alias("forecast_line"))
 
     out = (batch.select(*keys, "ticker", "n_asof", "requested_at", "email", "email_to", "real_time", "alert_threshold")
            .join(board, keys, "left").join(sent, keys, "left").join(snap, keys, "left")
