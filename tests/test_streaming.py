@@ -18,7 +18,8 @@ from tickwise.operators import sentiment as S
 from tickwise.sources import history, tables
 from tickwise.streaming import ingest as SI
 from tickwise.streaming import quotes as SQ
-from tickwise.streaming.common import DRAIN
+from tickwise.session import exists, materialize, passing_copies
+from tickwise.streaming.common import DRAIN, latest_version, merge_version, versions
 
 
 def land_in_parts(df, order: str, parts: int, folder: str, table: str) -> list[str]:
@@ -134,7 +135,12 @@ def test_report_refresh_writes_one_report_set_per_cycle(spark, sf01, work):
     real_time = tables.run_requests(spark, sf01).where("real_time").count()
     per_cycle = {r["cycle"]: r["count"] for r in reports.groupBy("cycle").count().collect()}
     assert sorted(per_cycle) == [0, 1] and set(per_cycle.values()) == {real_time}
-    assert SQ.read_board(spark, board).count() == Q.latest_quote(Q.resolved_quotes(tables.quote_polls(spark, sf01))).count()
+    want = Q.latest_quote(Q.resolved_quotes(tables.quote_polls(spark, sf01))).select("ticker", "poll_id", "price")
+    assert_same(SQ.read_board(spark, board).select(*want.columns).toPandas(), want.toPandas())
+    # news is kept from cycle to cycle: the second one had no new feeds
+    news = latest_version(spark, f"{board}_news").select("ticker", "fetch_id", "score")
+    lex = load_lexicon(tables.sentiment_lexicon(spark, sf01))
+    assert_same(news.toPandas(), S.latest_sentiment(tables.news_feeds(spark, sf01), lex).select(*news.columns).toPandas())
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf01, work):
@@ -158,3 +164,31 @@ def test_continuing_job_resumes_from_its_folder(spark, sf01, work):
         query.processAllAvailable()
         query.stop()
     assert_same(SQ.read_alerts(spark, f"{base}/alerts").toPandas(), streams.stream_price_alerts(spark, sf01).toPandas())
+
+
+def test_versions_expire_and_replays_change_nothing(spark, work):
+    def rows(**prices):
+        return spark.createDataFrame([(t, at, p) for t, (at, p) in prices.items()], "ticker string, at int, price double")
+
+    table = f"{work}/table"
+    for cycle in range(50):
+        merge_version(rows(A=(cycle, 1.0 * cycle), **{f"T{cycle}": (0, 0.5)}), cycle, table, "ticker", ["at"])
+    assert versions(spark, table) == [48, 49]
+    newest = latest_version(spark, table)
+    assert {f.rsplit("/", 2)[1] for f in newest.inputFiles()} == {"v=49"}
+    before = sorted(map(tuple, newest.collect()))
+    assert len(before) == 51 and ("A", 49, 49.0) in before
+    merge_version(rows(A=(49, 49.0), T49=(0, 0.5)), 49, table, "ticker", ["at"])      # the last cycle once more
+    assert sorted(map(tuple, latest_version(spark, table).collect())) == before
+    merge_version(rows(A=(3, 7.0)), 50, table, "ticker", ["at"])      # a late row
+    assert ("A", 49, 49.0) in map(tuple, latest_version(spark, table).collect())
+    os.remove(f"{table}/v=50/_SUCCESS")         # a version that was never finished
+    assert versions(spark, table) == [49]
+
+
+def test_intermediate_copies_of_a_cycle_are_deleted(spark):
+    with passing_copies(spark):
+        passing, lasting = materialize(spark.range(3)), materialize(spark.range(4), lasting=True)
+        paths = passing.inputFiles()[0], lasting.inputFiles()[0]
+        assert passing.count() == 3
+    assert [exists(spark, p) for p in paths] == [False, True]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,9 +72,26 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 _copies: list[str] = []     # written by this process and not yet dropped
+_passing = threading.local()    # the same inside a ``passing_copies`` block of a thread
 
 
-def materialize(df):
+@contextmanager
+def passing_copies(spark: SparkSession):
+    """Delete the tables that ``materialize`` writes inside the block at its end.
+
+    For work that repeats, such as a stream's micro-batches, once its results are
+    written.  Other threads are not affected.
+    """
+    outer, mine = getattr(_passing, "copies", None), []
+    _passing.copies = mine
+    try:
+        yield
+    finally:
+        _passing.copies = outer
+        _delete(spark, mine)
+
+
+def materialize(df, lasting: bool = False):
     """Write ``df`` once as Parquet under the checkpoint folder and continue
     from the written table.
 
@@ -80,11 +99,13 @@ def materialize(df):
     the branches then scan the stored copy (with column pruning and filter
     push-down) instead of recomputing it, the lineage is cut, and the copy
     survives the loss of the executors that made it.  It stays until
-    ``drop_copies`` is called.
+    ``drop_copies`` is called, or the end of a ``passing_copies`` block unless it
+    is ``lasting``.
     """
     spark = df.sparkSession
     path = run_dir(spark, "materialized")
-    _copies.append(path)
+    passing = getattr(_passing, "copies", None)
+    (_copies if lasting or passing is None else passing).append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -95,6 +116,10 @@ def drop_copies(spark: SparkSession) -> None:
     For long sessions, once the results of earlier jobs are stored or no longer
     needed: DataFrames that read a deleted copy can't be computed again.
     """
-    while _copies:
-        system, found = storage(spark, _copies.pop())
+    _delete(spark, _copies)
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
+    while paths:
+        system, found = storage(spark, paths.pop())
         system.delete(found, True)

@@ -9,7 +9,7 @@ from tickwise import config
 from tickwise.functions.polarity import Lexicon
 from tickwise.operators import sentiment as S
 from tickwise.sources import history
-from tickwise.streaming.common import latest_version, merge_version, read_landed, run
+from tickwise.streaming.common import each_batch, latest_version, merge_version, read_landed, run
 
 
 def start_bar_ingest(spark: SparkSession, folder: str, store: str, checkpoint: str, trigger=None):
@@ -20,8 +20,8 @@ def start_bar_ingest(spark: SparkSession, folder: str, store: str, checkpoint: s
     replayed batch or a late copy of a download adds nothing.
     """
     stream = read_landed(spark, folder, "bar_downloads")
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: history.load_downloads(df.sparkSession, df, store)))
+    writer = each_batch(stream.writeStream.option("checkpointLocation", checkpoint),
+                        lambda df, bid: history.load_downloads(df.sparkSession, df, store))
     return run(writer, trigger)
 
 
@@ -37,8 +37,8 @@ def start_news_sentiment(spark: SparkSession, folder: str, lexicon: Lexicon, tab
         merge_version(scores, batch_id, table, "ticker")
 
     stream = S.current_feed(read_landed(spark, folder, "news_feeds"))
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep)
-    return run(writer, trigger)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return run(each_batch(writer, keep), trigger)
 
 
 def read_news_sentiment(spark: SparkSession, table: str) -> DataFrame:
