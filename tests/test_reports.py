@@ -8,7 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.operators import alerts as A
+from tickwise.operators import quotes as Q
+from tickwise.operators import watchlist as W
 from tickwise.plans import market, report
+from tickwise.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +98,14 @@ def test_utc_text_ignores_the_session_zone(spark):
         assert row[0] == "20250309_0230"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_requests_meet_few_moves_that_are_no_alerts(spark, sf01):
+    watch = W.watchlists(tables.run_requests(spark, sf01).where("real_time"))
+    pairs = A.time_ordered_pairs(Q.resolved_quotes(tables.quote_polls(spark, sf01)))
+    alerts = A.request_alerts(watch, pairs).select("request_id", "poll_id")
+    all_pairs = watch.join(pairs, "ticker").where("old_polled_at > requested_at AND old_price <> 0 "
+                                                  "AND abs(change_pct) >= alert_threshold").select("request_id", "poll_id")
+    n = alerts.count()
+    assert n and alerts.exceptAll(all_pairs).count() == 0 and n == all_pairs.count()
+    assert A._meetings(watch, pairs).count() <= 2 * n

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import download_rows, frame
 from tickwise import session
-from tickwise.sources import history, sinks, tables
+from tickwise.sources import history, monthly, sinks, tables
 
 FETCH = dt.datetime(2024, 2, 1, 12)
 
@@ -43,12 +45,55 @@ def test_first_landing_prefers_earliest_download_then_highest_seq(spark):
     assert len(got) == 1 and got[0]["close"] == 3.0
 
 
-def test_outbox_skips_known_ids(spark):
+def test_outbox_skips_known_ids_and_reads_only_its_months(spark):
     box = tempfile.mkdtemp(prefix="tickwise-outbox-") + "/o"
-    msgs = spark.createDataFrame([("a", 1), ("b", 2)], "message_id string, request_id long")
-    sinks.append_outbox(spark, msgs, box)
-    sinks.append_outbox(spark, msgs.union(spark.createDataFrame([("c", 3)], msgs.schema)), box)
-    assert sorted(r[0] for r in sinks.read_outbox(spark, box).select("message_id").collect()) == ["a", "b", "c"]
+    msgs = spark.createDataFrame([("a", 1, dt.date(2024, 1, 5)), ("b", 2, None), ("a", 1, dt.date(2024, 1, 5))],
+                                 "message_id string, request_id long, day date")
+    sinks.append_outbox(spark, msgs, box, F.col("day"))
+    more = msgs.union(spark.createDataFrame([("c", 3, dt.date(2024, 2, 5))], msgs.schema))
+    sinks.append_outbox(spark, more, box, F.col("day"))
+    assert sorted(r[0] for r in sinks.read_outbox(spark, box, msgs.schema).select("message_id").collect()) == ["a", "b", "c"]
+    january = monthly.read(spark, box, msgs.schema).where(F.col("month") == dt.date(2024, 1, 1))
+    assert "PartitionFilters: [isnotnull(month" in january._jdf.queryExecution().toString()
+    assert sinks.read_outbox(spark, box + "-none-yet", msgs.schema).count() == 0
+
+
+def test_many_appends_leave_few_files(spark, monkeypatch):
+    monkeypatch.setattr(monthly, "MOST_FILES", 5)
+    path = tempfile.mkdtemp(prefix="tickwise-months-") + "/t"
+    for i in range(30):
+        rows = spark.createDataFrame([(i, dt.date(2024, 1 + i % 2, 1)), (0, dt.date(2024, 1, 1))], "id long, day date")
+        monthly.append(spark, rows.distinct(), path, ["id"], F.col("day"))
+    table = monthly.read(spark, path, rows.schema)
+    assert sorted(r["id"] for r in table.collect()) == list(range(30))
+    assert len(table.inputFiles()) <= 2 * 5
+
+
+def test_a_replacement_that_breaks_off_loses_no_rows(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="tickwise-months-") + "/t"
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, dt.date(2024, i, 1)) for i in ids], "id int, day date")
+
+    def ids():
+        return sorted(r["id"] for r in monthly.read(spark, path, rows(1).schema).collect())
+
+    monthly.append(spark, rows(1, 2, 3), path, ["id"], F.col("day"))
+    stored = monthly.read(spark, path, rows(1).schema)
+
+    def stop_after_deleting(spark, copy, path):
+        shutil.rmtree(f"{path}/month=2024-01-01")       # the test's own folder
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(monthly, "_put_in_place", stop_after_deleting)
+        with pytest.raises(RuntimeError):
+            monthly.replace_months(spark, stored.where("id < 3"), path)
+    assert ids() == [1, 2, 3]
+    monthly.append(spark, rows(1, 4), path, ["id"], F.col("day"))       # finishes the replacement first
+    assert ids() == [1, 2, 3, 4]
+    monthly.append(spark, rows(1, 5), path, ["id"], F.col("day"))       # and doesn't repeat it
+    assert ids() == [1, 2, 3, 4, 5]
 
 
 def test_archive_overwrites_only_rewritten_runs(spark):
@@ -71,6 +116,10 @@ def test_jdbc_round_trip_appends_once(spark, sf01):
     assert back.count() == hist.count()
     assert back.schema["ts"].dataType.typeName() == "timestamp_ntz"
     assert back.exceptAll(hist).count() == 0
+    # a task that the database accepted twice stages its rows twice
+    later = hist.limit(5).withColumn("ticker", F.concat(F.lit("new-"), "ticker"))
+    assert history.jdbc_append_unseen(spark, later.union(later).union(hist), url, "bars") == 5
+    assert history.jdbc_read(spark, url, "bars").count() == hist.count() + 5
 
 
 def test_union_of_batches_keeps_repeats(spark):

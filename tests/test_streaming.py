@@ -15,7 +15,7 @@ from tickwise.functions.polarity import load_lexicon
 from tickwise.operators import alerts as A
 from tickwise.operators import quotes as Q
 from tickwise.operators import sentiment as S
-from tickwise.sources import history, tables
+from tickwise.sources import history, sinks, tables
 from tickwise.streaming import ingest as SI
 from tickwise.streaming import quotes as SQ
 from tickwise.session import exists, materialize, passing_copies
@@ -108,7 +108,7 @@ def test_news_stream_keeps_current_feed(spark, sf01, work):
 def test_realtime_outbox_survives_restart_without_repeats(spark, sf01, work):
     from tickwise.operators import watchlist as W
     from tickwise.plans.market import realtime_alerts
-    from tickwise.plans.streams import start_request_alerts
+    from tickwise.plans.streams import REALTIME_MESSAGES, start_request_alerts
     requests = tables.run_requests(spark, sf01).where(F.col("real_time") & F.col("alert_threshold").isNotNull())
     watch = W.watchlists(requests)
     staged = land_in_parts(tables.quote_polls(spark, sf01), "poll_id", 2, work, "quote_polls")
@@ -117,7 +117,7 @@ def test_realtime_outbox_survives_restart_without_repeats(spark, sf01, work):
         move_in(spark, part, landing, "quote_polls", i)
         start_request_alerts(spark, landing, watch, outbox, ckpt, DRAIN)
     start_request_alerts(spark, landing, watch, outbox, f"{work}/ckpt_fresh", DRAIN)  # a full replay
-    got = spark.read.parquet(outbox).toPandas()
+    got = sinks.read_outbox(spark, outbox, REALTIME_MESSAGES).toPandas()
     want = realtime_alerts(spark, sf01).toPandas()
     assert_same(got, want)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import config
+from tickwise.functions import columns as C
 from tickwise.functions.polarity import load_lexicon
 from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
@@ -17,7 +18,7 @@ from tickwise.operators import quotes as Q
 from tickwise.operators import sentiment as S
 from tickwise.operators import watchlist as W
 from tickwise.session import materialize, run_dir
-from tickwise.sources import history, payloads, sinks, tables
+from tickwise.sources import monthly, payloads, sinks, tables
 
 
 # ------------------------------------------------------------ watchlists
@@ -129,10 +130,10 @@ def _request_alert_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_messages_for_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Addressed alert messages of every real-time request with recipients."""
+    """Addressed alert messages of every real-time request with recipients, and when each price was polled."""
     return _request_alert_texts(spark, root).select(
         A.alert_message_id().alias("message_id"), "request_id", "poll_id", "ticker",
-        A.recipients("email_to").alias("recipients"), "subject", "text_body", "change_pct")
+        A.recipients("email_to").alias("recipients"), "subject", "text_body", "change_pct", "polled_at")
 
 
 def realtime_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -203,16 +204,18 @@ def alert_outbox(spark: SparkSession, root: str, outbox: str | None = None) -> D
     """Append the requests' alert messages to the outbox, skipping message ids
     already there, and return the outbox."""
     path = outbox or run_dir(spark, "alert_outbox") + "/outbox"
-    sinks.append_outbox(spark, alert_messages_for_requests(spark, root), path)
-    return sinks.read_outbox(spark, path)
+    messages = alert_messages_for_requests(spark, root)
+    sinks.append_outbox(spark, messages, path, C.utc_clock("polled_at"))
+    return sinks.read_outbox(spark, path, messages.drop("polled_at").schema)
 
 
 def alert_digest(spark: SparkSession, root: str, outbox: str | None = None) -> DataFrame:
     """One message per recipient and day with all price alerts addressed to
     them, put in an outbox that skips message ids it already holds."""
     path = outbox or run_dir(spark, "alert_digest") + "/outbox"
-    sinks.append_outbox(spark, A.daily_digests(_request_alert_texts(spark, root)), path)
-    return sinks.read_outbox(spark, path)
+    digests = A.daily_digests(_request_alert_texts(spark, root))
+    sinks.append_outbox(spark, digests, path, F.col("day"))
+    return sinks.read_outbox(spark, path, digests.schema)
 
 
 def quote_staleness(spark: SparkSession, root: str) -> DataFrame:
@@ -229,6 +232,7 @@ def news_archive_build(spark: SparkSession, root: str, workdir: str | None = Non
     """
     base = workdir or run_dir(spark, "news_archive")
     known, unknown = S.showings(tables.news_feeds(spark, root))
-    history.append_unseen_rows(spark, known, f"{base}/showings", ["ticker", "uuid", "fetch_id", "fetched_at"])
-    history.append_unseen_rows(spark, unknown, f"{base}/without_uuid", ["ticker", "fetch_id", "fetched_at", "pos"])
-    return S.articles(spark.read.schema(known.schema).parquet(f"{base}/showings"))
+    fetched = C.utc_clock("fetched_at")
+    monthly.append(spark, known, f"{base}/showings", ["ticker", "uuid", "fetch_id", "fetched_at"], fetched)
+    monthly.append(spark, unknown, f"{base}/without_uuid", ["ticker", "fetch_id", "fetched_at", "pos"], fetched)
+    return S.articles(monthly.read(spark, f"{base}/showings", known.schema))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import config
-from tickwise.functions.columns import utc_text
+from tickwise.functions.columns import utc_clock, utc_text
 from tickwise.functions.polarity import load_lexicon
 from tickwise.operators import alerts as A
 from tickwise.operators import bars as B
@@ -199,8 +199,9 @@ def report_outbox(spark: SparkSession, root: str, outbox: str | None = None) ->
     message ids it already holds; return the outbox."""
     i = ReportInputs(spark, root)
     path = outbox or run_dir(spark, "report_outbox") + "/outbox"
-    sinks.append_outbox(spark, report_messages(i.requests, i.documents()), path)
-    return sinks.read_outbox(spark, path)
+    messages = report_messages(i.requests, i.documents())
+    sinks.append_outbox(spark, messages, path, utc_clock("sent_date"))
+    return sinks.read_outbox(spark, path, messages.schema)
 
 
 def report_archive_write(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
@@ -225,7 +226,7 @@ def history_restate(spark: SparkSession, root: str, workdir: str | None = None)
     downloads = tables.bar_downloads(spark, root)
     history.load_downloads(spark, downloads, f"{base}/history")
     history.restate(spark, downloads, f"{base}/history", f"{base}/replaced")
-    return spark.read.parquet(f"{base}/replaced")
+    return history.read_replaced(spark, f"{base}/replaced")
 
 
 def history_param_query(spark: SparkSession, root: str, ticker: str = "QZK",
@@ -257,9 +258,10 @@ def daily_report_run(spark: SparkSession, root: str, workdir: str | None = None)
                                       "text_body", "html_body")
     sinks.write_archive(docs, f"{base}/archive")
     archived = spark.read.parquet(f"{base}/archive")
-    sinks.append_outbox(spark, report_messages(i.requests, archived), f"{base}/outbox")
+    messages = report_messages(i.requests, archived)
+    sinks.append_outbox(spark, messages, f"{base}/outbox", utc_clock("sent_date"))
     watch = W.watchlists(i.requests).groupBy("request_id").agg(F.count(F.lit(1)).alias("n_watched"))
-    sent = spark.read.parquet(f"{base}/outbox").select("request_id", F.lit(True).alias("emailed"))
+    sent = sinks.read_outbox(spark, f"{base}/outbox", messages.schema).select("request_id", F.lit(True).alias("emailed"))
     return (archived.join(watch, "request_id", "left").join(sent, "request_id", "left")
             .select("request_id", "requested_at", sinks.RUN_STAMP, "n_watched",
                     F.col("n_symbols").alias("n_fetched"), F.length("text_body").alias("report_chars"),
