@@ -1,13 +1,19 @@
 """Extract the main text of web pages with boosted trees over their nodes.
 
-Each page becomes a tree of elements.  Boosted trees judge every node by its
-text, links, attributes, depth and neighbours, and one pass over the page picks
-the most likely choice in which nothing below a dropped node is kept.
+Each page becomes a tree of elements.  Boosted trees judge every node by where
+the page's text lies, by links, and by the words in attributes, whose weight is
+learned too.  One pass over the page then picks the most likely choice in which
+nothing below a dropped node is kept.
+
+Pages that mark their content with <article> or <main> are the examples to learn
+from.  These tags are hidden from the trees, so that what is learned holds for
+pages without them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -35,14 +41,13 @@ span strike strong sub sup time tt u var wbr""".split())
 #: What an opening tag closes when it is still open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
-#: Words in tags and attributes that stand for page furniture and for content.
-FURNITURE = frozenset("""ad ads advert advertisement adverts aside author banner breadcrumb breadcrumbs comment comments
-consent cookie cookies disqus dialog footer form gdpr header login masthead menu modal nav navbar navigation newsletter
-notice pager pagination popup promo promoted recommended related replies reply search share sharing sidebar signup skip
-social sponsor sponsored subscribe tags toolbar widget""".split())
-CONTENT = frozenset("article body content entry main post story text".split())
-#: Elements that are furniture however much of the page's text they hold.
-_BESIDE = frozenset("aside dialog footer header menu nav".split())
+#: Elements that HTML gives a role beside the content.
+_BESIDE = frozenset("aside dialog footer form header menu nav".split())
+#: Words that often name page furniture.  They count as if seen outside the content of a few pages; examples outweigh them.
+HINTS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
+footer header login menu nav navbar newsletter notice pagination popup promo recommended related replies share sidebar social
+sponsored subscribe toolbar widget""".split())
+HINT_PAGES = 20
 
 
 class Node:
@@ -62,7 +67,9 @@ def parse(html: str) -> list[Node]:
     node = root = Node("html", None)
     nodes, at, link = [root], 0, 0
     unclosed: set[str] = set()
-    while m := _TOKEN.search(html, at):
+    opened = Counter()
+    last = html.rfind(">")          # no tag ends after it
+    while at <= last and (m := _TOKEN.search(html, at)):
         if m.start() > at:
             _add_text(node, html[at:m.start()], link)
         at = m.end()
@@ -78,24 +85,25 @@ def parse(html: str) -> list[Node]:
             if tag == "br":
                 node.parts.append(" ")
         elif m[1]:
-            opened = node
-            while opened and opened.tag != tag:
-                opened = opened.parent
-            if opened and opened.parent:
-                node, link = opened.parent, 0
+            if opened[tag]:
+                while node.tag != tag:
+                    opened[node.tag] -= 1
+                    node = node.parent
+                opened[tag] -= 1
+                node, link = node.parent, 0
         elif tag not in _VOID and tag not in ("html", "body"):
             link = 0
-            if node.tag == "p":
-                node = node.parent
-            if node.tag in _CLOSES.get(tag, ()):
-                node = node.parent
-                if tag == "tr" and node.tag == "tr":
+            closed = ["p"], _CLOSES.get(tag, ()), ["tr"] if tag == "tr" else ()
+            for names in closed:
+                if node.tag in names:
+                    opened[node.tag] -= 1
                     node = node.parent
             child = Node(tag, node, m[3])
             child.number = len(node.children)
             node.children.append(child)
             node.parts.append(child)
             nodes.append(child)
+            opened[tag] += 1
             node = child
     _add_text(node, html[at:], link)
     return nodes
@@ -136,8 +144,10 @@ def _add_text(node: Node, text: str, link: int) -> None:
 
 
 def _words(node: Node) -> set[str]:
+    """Words in the element's class, id and role, and its tag if it stands for a role beside the content."""
     named = " ".join(_NAMED.findall(node.attributes)) if node.attributes else ""
-    return {node.tag, *re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower())}
+    words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower()))
+    return words | {f"<{node.tag}>"} if node.tag in _BESIDE else words
 
 
 def _totals(nodes: list[Node], values: list[int]) -> dict[int, int]:
@@ -148,60 +158,72 @@ def _totals(nodes: list[Node], values: list[int]) -> dict[int, int]:
     return total
 
 
-def furniture(nodes: list[Node], words: list[set[str]], size: dict[int, int]) -> list[bool]:
-    """Whether each element is marked as page furniture.
-
-    Marks don't count on what is wrapped around the page's content, such as a page-wide form or a
-    "content-sidebar-wrap": elements with the largest unmarked <article> or <main> inside or, if there is none, with
-    most of the page's text.
+def _core(nodes: list[Node]) -> Node | None:
+    """The <article> or <main> that holds the page's content, if it has one with a quarter of the text at least."""
+    size = _totals(nodes, [n.size for n in nodes])
+    marked = [n for n in nodes if n.tag in ("article", "main")]
+    articles = [n for n in marked if n.tag == "article"]
+    most = max(marked, key=lambda n: size[id(n)], default=None)
+    article = max(articles, key=lambda n: size[id(n)], default=None)
+    core = article if article and 2 * size[id(article)] > size[id(most)] else most
+    return core if core and 4 * size[id(core)] >= size[id(nodes[0])] else None
+
+
+def examples(nodes: list[Node]) -> np.ndarray | None:
+    """What a page with marked content teaches: 1 for its content, 0 for nodes outside it and for elements inside with
+    another role, -1 for what is wrapped around it.  None if the page marks no content."""
+    core = _core(nodes)
+    if core is None:
+        return None
+    found = {id(core): 1}
+    while core := core.parent:
+        found[id(core)] = -1
+    for n in nodes:
+        if id(n) not in found:
+            found[id(n)] = int(found[id(n.parent)] == 1 and n.tag not in _BESIDE and n.tag != "article")
+    return np.array([found[id(n)] for n in nodes])
+
+
+def word_weights(pages: list[tuple[list[Node], np.ndarray]]) -> dict[str, float]:
+    """Log odds that an element so named belongs to the content, by the number of pages that say so."""
+    seen = {1: Counter(), 0: Counter(dict.fromkeys([*HINTS, *(f"<{t}>" for t in _BESIDE)], HINT_PAGES))}
+    for nodes, labels in pages:
+        for side, count in seen.items():
+            count.update(set().union(*(_words(n) for n, label in zip(nodes, labels, strict=True) if label == side)))
+    return {w: float(np.clip(np.log((seen[1][w] + 1) / (seen[0][w] + 1)), -3, 3)) for w in {*seen[0], *seen[1]}}
+
+
+def features(nodes: list[Node], weights: dict[str, float], named: dict[int, float] | None = None) -> np.ndarray:
+    """One row for each node; sizes count the whole subtree.
+
+    ``named`` replaces the weight of some nodes' words.
     """
-    marked = [bool(w & FURNITURE) for w in words]
-    core = max((n for n, m in zip(nodes, marked, strict=True) if n.tag in ("article", "main") and not m),
-               key=lambda n: size[id(n)], default=None)
-    around = set()
-    if core:
-        while core := core.parent:
-            around.add(id(core))
-    else:
-        around = {id(n) for n in nodes if n.tag not in _BESIDE and 2 * size[id(n)] > size[id(nodes[0])]}
-    return [m and id(n) not in around for n, m in zip(nodes, marked, strict=True)]
-
-
-def features(nodes: list[Node]) -> np.ndarray:
-    """One row for each node; sizes count the whole subtree."""
-    size, links, tags, inner = (_totals(nodes, values) for values in (
-        [n.size for n in nodes], [n.links for n in nodes], [n.tags + 1 for n in nodes], [1] * len(nodes)))
-    named = [_words(n) for n in nodes]
-    rows, above = [], {}
+    size, links, tags = (_totals(nodes, values) for values in (
+        [n.size for n in nodes], [n.links for n in nodes], [n.tags + 1 for n in nodes]))
     whole = max(1, size[id(nodes[0])])
-    for n, words, own in zip(nodes, named, furniture(nodes, named, size), strict=True):
-        parent = n.parent
-        depth, marks, content = above.get(id(parent), (0, 0, 0))
-        above[id(n)] = depth + 1, marks + own, content + bool(words & CONTENT)
-        siblings = len(parent.children) if parent else 1
-        rows.append((own, marks, bool(words & CONTENT), content, depth, size[id(n)], size[id(n)] / whole,
-                     links[id(n)] / max(1, size[id(n)]), size[id(n)] / tags[id(n)], inner[id(n)], n.number, siblings,
-                     n.number / siblings, size[id(n)] / max(1, size[id(parent)]) if parent else 1))
+    rows, above = [], {}
+    for n in nodes:
+        key, parent = id(n), id(n.parent)
+        own = sum(weights.get(w, 0.0) for w in _words(n)) if n.attributes or n.tag in _BESIDE else 0.0
+        own = (named or {}).get(key, own)
+        # text directly in the children: high where paragraphs follow each other
+        flow = sum(c.size - c.links for c in n.children) / whole
+        worst, share, stream = above.get(parent, (0.0, 1.0, 0.0))
+        held = size[key] / whole
+        if own * (1 - held) < worst:        # a bad name says less about what holds most of the page
+            worst, share = own * (1 - held), held
+        above[key] = worst, share, max(stream, flow)
+        rows.append((own, worst, share, stream, flow, size[key] / whole, links[key] / max(1, size[key]),
+                     size[key] / tags[key], size.get(parent, whole) / whole,
+                     links.get(parent, 0) / max(1, size.get(parent, 0))))
     return np.array(rows, np.float32)
 
 
-def presumed(nodes: list[Node]) -> np.ndarray:
-    """Labels to learn from: text is content unless an element above it is marked as furniture.
-
-    A header inside an article is still a header.
-    """
-    dropped: dict[int, bool] = {}
-    marked = furniture(nodes, [_words(n) for n in nodes], _totals(nodes, [n.size for n in nodes]))
-    for n, own in zip(nodes, marked, strict=True):
-        dropped[id(n)] = dropped.get(id(n.parent), False) or own
-    return np.array([not dropped[id(n)] for n in nodes], np.float64)
-
-
 class BoostedTrees:
     """Gradient boosting for the log loss; all nodes of a level split on one threshold each."""
 
-    def __init__(self) -> None:
-        self.start, self.trees = 0.0, []
+    def __init__(self, weights: dict[str, float] | None = None) -> None:
+        self.start, self.trees, self.weights = 0.0, [], weights or {}
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         share = np.clip(y.mean(), 0.01, 0.99)
@@ -288,11 +310,51 @@ def learn_pages(pages: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
     chance = F.pmod("hash", F.lit(1 << 40)) / (1 << 40)
     chosen = (hashed.where(chance < 2 * sample / max(1, different)).groupBy("hash").agg(F.min("html").alias("html"))
               .orderBy("hash").limit(sample).collect())
-    parsed = [parse(r["html"]) for r in chosen]
-    if not parsed:
-        return BoostedTrees()
-    return BoostedTrees().fit(np.concatenate([features(n) for n in parsed]),
-                              np.concatenate([presumed(n) for n in parsed]))
+    return learn_trees([parse(r["html"]) for r in chosen])
+
+
+def _with_replies(nodes: list[Node], labels: np.ndarray, other: list[Node], share: float) -> tuple[list[Node], np.ndarray]:
+    """The page with a comment block: one or more paragraphs of another page's content, up to ``share`` of its own."""
+    core = _core(nodes)
+    block = Node("div", core.parent, " class=comments")
+    added, room = [block], share * _totals(nodes, [n.size for n in nodes])[id(core)]
+    for found in sorted(_core(other).children, key=lambda n: n.size):
+        if 0 < found.size <= room or len(added) == 1:
+            reply = Node(found.tag, block)
+            reply.size, reply.links, reply.tags = found.size, found.links, found.tags
+            room -= reply.size
+            added.append(reply)
+    block.children = added[1:]
+    return nodes + added, np.concatenate([labels, np.zeros(len(added), int)])
+
+
+def learn_trees(pages: list[list[Node]]) -> BoostedTrees:
+    """Trees learned from the pages that mark their content.
+
+    Each page is shown four times: as it is, without the words in attributes, with
+    words of furniture on its content, and with a comment block.  So words decide
+    where the page's structure doesn't, and only there.  SHORT_PAGES are added.
+    """
+    pages = [*pages, *map(parse, SHORT_PAGES)]
+    marked = [(nodes, found) for nodes in pages if (found := examples(nodes)) is not None]
+    weights = word_weights(marked)
+    x, y = [], []
+    for i, (nodes, labels) in enumerate(marked):
+        core = _core(nodes)
+        longer, known = _with_replies(nodes, labels, marked[i - 1][0], 0.1 + i % 5 / 10)
+        x.append(features(longer, weights))
+        y.append(known != 0)
+        for named in ({}, {id(n): 0.0 for n in nodes}, {id(core): -3.0}):
+            x.append(features(nodes, weights, named))
+            y.append(labels != 0)
+    return BoostedTrees(weights).fit(np.concatenate(x), np.concatenate(y).astype(np.float64))
+
+
+_MENU = "<nav><ul>" + "<li><a href=/>Some topic</a></li>" * 5 + "</ul></nav>"
+#: Short articles between links and notes, which few sites have enough of to learn from.
+SHORT_PAGES = [f"<body>{_MENU}<div>A short note on the page</div><article><h1>Headline of it</h1>"
+               f"{('<p>' + 'Some words. ' * words + '</p>') * paragraphs}</article><div>Another note on the page</div>"
+               f"<footer>All rights reserved</footer>" for words in range(1, 11) for paragraphs in range(2, 8)]
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -309,7 +371,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
             for i in range(0, batch.num_rows, 100):
                 part = batch.slice(i, 100)
                 parsed = [parse(h or "") for h in part.column("html").to_pylist()]
-                margins = np.split(shared.value.margin(np.concatenate([features(n) for n in parsed])),
+                margins = np.split(shared.value.margin(np.concatenate([features(n, shared.value.weights) for n in parsed])),
                                    np.cumsum([len(n) for n in parsed])[:-1])
                 texts = [page_text(n, choose(n, m)) for n, m in zip(parsed, margins, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
