@@ -266,3 +266,13 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     assert got[3] == (4, "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n<|user|>\n<|end|>\n<|unknown|>\nbye<|end|>\n")
     assert got[5][0] == 1
     assert chats.render_conversations(frame.limit(0)).count() == 0
+
+
+def test_token_files_go_where_spark_keeps_its_own(spark, docs, tmp_path):
+    assert token_files._address("s3a://bucket/a/b") == "s3://bucket/a/b"
+    assert token_files._address("hdfs://host:8020/a") == "hdfs://host:8020/a"
+    folder = tmp_path / "two words"
+    folder.mkdir()
+    assert token_files._location(spark, f"file:{folder}") == token_files._location(spark, str(folder)) == str(folder)
+    files = token_files.write_token_files(docs, tokenizer("word_bpe_49k.json"), 2, folder=str(folder), files=1)
+    assert files.first()["path"].startswith(f"{folder}/") and token_files.read_token_documents(files).count() == docs.count()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.ranges import order_key, with_range
-from tickwise.session import materialize, run_dir
+from tickwise.session import materialize, run_dir, storage
 
 SEQUENCE = 2048             # tokens in a sequence
 BATCH = 64                  # sequences in a record batch
@@ -126,6 +126,18 @@ class _Sequences:
         self.out.close()
 
 
+def _location(spark: SparkSession, folder: str) -> str:
+    """The folder where Spark itself would look for it, as an address that tasks can open."""
+    system, path = storage(spark, folder)
+    return _address(system.makeQualified(path).toString())
+
+
+def _address(uri: str) -> str:
+    """Spark's names of stores as the file library knows them."""
+    scheme, _, path = uri.partition(":")
+    return "/" + path.lstrip("/") if scheme == "file" else {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + ":" + path
+
+
 def _write_ranges(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int,
                   length: int) -> Iterator[pa.RecordBatch]:
     """Write one range's files; they appear under their names only when whole,
@@ -174,7 +186,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     An empty table gives no files.
     """
     spark = docs.sparkSession
-    folder = folder or run_dir(spark, "token-files")
+    folder = _location(spark, folder or run_dir(spark, "token-files"))
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (with_range(docs.select("doc_id", "text"), files).repartitionById(files, F.col("range_no"))
             .sortWithinPartitions(order_key(), "text"))
