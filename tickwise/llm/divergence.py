@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +116,7 @@ def _thin(top: int):
     def thin(table: pa.Table) -> pa.Table:
         words = table["word"].combine_chunks().cast(pa.binary())
         order = np.empty(len(words), np.int64)
-        order[pa.compute.sort_indices(words).to_numpy()] = np.arange(len(words))
+        order[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
         return table.take(pa.array(skyband(table["n"].to_numpy(), table["lang_n"].to_numpy(), order, top)))
 
     return thin

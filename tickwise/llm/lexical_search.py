@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
 def _flat(column) -> tuple[np.ndarray, np.ndarray]:
     """(row, value) of all list entries of a column."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return pa.compute.list_parent_indices(column).to_numpy(), column.flatten().to_numpy(zero_copy_only=False)
+    return pc.list_parent_indices(column).to_numpy(), column.flatten().to_numpy(zero_copy_only=False)
 
 
 def _postings(asked: np.ndarray | None):
