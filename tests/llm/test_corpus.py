@@ -85,14 +85,15 @@ def test_pieces_equal_the_library_and_decode(docs, none, rows):
     assert pieces.decode_pieces(pieces.encode_pieces(none, path), path).count() == 0
 
 
-def test_repeats_are_cut_after_their_first_occurrence(docs, none, rows):
+@pytest.mark.parametrize(("range_rows", "fan_out"), [(5, 256), (2, 2)])      # the second refines its slices twice
+def test_repeats_are_cut_after_their_first_occurrence(docs, none, rows, range_rows, fan_out):
     window, first, words = 6, {}, {}
     ordered = sorted(((-1 if r[0] is None else r[0]), r[1]) for r in rows if r[1] is not None)
     for doc_id, text in ordered:
         words[doc_id] = text.encode().split()
         for i in range(len(words[doc_id]) - window + 1):
             first.setdefault(tuple(words[doc_id][i:i + window]), (doc_id, i))
-    got = repeats.remove_repeats(docs, window, range_rows=5).collect()
+    got = repeats.remove_repeats(docs, window, range_rows, fan_out).collect()
     assert len(got) == len(rows)
     for r in got:
         own = words.get(key(r["doc_id"]), [])
@@ -103,6 +104,12 @@ def test_repeats_are_cut_after_their_first_occurrence(docs, none, rows):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_ranges_send_no_more_parcels_in_a_larger_corpus():
+    for ranges in (1, 5, 800, 10_000, 700_000, 10 ** 9):
+        slices, steps, split = repeats._route(ranges, 256)
+        assert max(slices, split) <= 256 and slices * split ** steps >= ranges // 3
+
+
 def test_simhash_groups_are_the_linked_components(spark, none):
     rng = random.Random(3)
     base = [rng.getrandbits(64) for _ in range(40)]

@@ -6,8 +6,10 @@ more always contains a whole block of its earlier occurrence, so what has no
 hit has no repeat.  The hits are extended to whole sequences, and these are
 compared over the corpus in document order.
 
-Documents are handled in ranges of their id.  What ranges send to each other
-are sorted arrays of distinct hashes; answers are one bit per hash.
+Documents are handled in ranges of their id.  Ranges send arrays of distinct
+hashes to slices of the hash space; answers are one bit per hash.  A range never
+sends more than ``FAN_OUT`` parcels: in a large corpus they are put together
+with those of neighbouring ranges and sorted into finer slices on the way.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tickwise.llm.text import WHITESPACE_WORDS, Words, chunks, cover
 
 WINDOW = 20                 # words that make a repeated passage
 RANGE_ROWS = 1500           # documents in a range
+FAN_OUT = 256               # parcels made from a range's hashes in one step
 
 
 class _Range:
@@ -102,6 +105,50 @@ def _answer(frame: pd.DataFrame, judge, width: type) -> pd.DataFrame:
     return frame.assign(data=[np.packbits(b).tobytes() for b in bits])
 
 
+def _route(ranges: int, fan_out: int) -> tuple[int, int, int]:
+    """(slices a range sends to, steps that refine them, finer slices made of one by a step)."""
+    wanted = max(1, ranges // 3)
+    slices, steps = min(wanted, fan_out), 0
+    while slices * fan_out ** steps < wanted:
+        steps += 1
+    return slices, steps, int(np.ceil((wanted / slices) ** (1 / steps))) if steps else 1
+
+
+def _exchange(parcels: DataFrame, judge, width: type, slices: int, steps: int, split: int, fan_out: int) -> DataFrame:
+    """The answers to all parcels, judged in slices refined ``steps`` times."""
+    if not steps:
+        return parcels.groupBy("slice").applyInPandas(lambda f: _answer(f, judge, width), _PARCEL)
+
+    def sort_out(number: int, frame: pd.DataFrame) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
+        """Hashes in the order of their ranges, how many each range has, their order by finer slice, and its bounds."""
+        parts = [np.frombuffer(d, width) for d in frame["data"]]
+        values = np.concatenate(parts)
+        edges = ((number * split + np.arange(1, split)) * (2.0 ** 64 / (slices * split))).astype(np.uint64)
+        finer = np.searchsorted(edges, values, side="right")
+        order = np.argsort(finer, kind="stable")
+        return values, [len(p) for p in parts], order, np.searchsorted(finer[order], np.arange(split + 1))
+
+    def forward(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        values, _, order, bounds = sort_out(key[1], frame.sort_values("range_no"))
+        return pd.DataFrame([(key[0], key[1] * split + i, frame["step"].iloc[0], values[order[a:b]].tobytes())
+                             for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a],
+                            columns=["range_no", "slice", "step", "data"])
+
+    def back(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("range_no")
+        values, sizes, order, bounds = sort_out(key[1], frame)
+        bits = np.empty(len(values), bool)
+        for number, data in zip(answers["slice"] - key[1] * split, answers["data"], strict=True):
+            own = order[bounds[number]:bounds[number + 1]]
+            bits[own] = np.unpackbits(np.frombuffer(data, np.uint8), count=len(own))
+        return frame.assign(data=[np.packbits(b).tobytes() for b in np.split(bits, np.cumsum(sizes)[:-1])])
+
+    together = parcels.groupBy(F.floor(F.col("range_no") / fan_out).cast("int").alias("bag"), "slice")
+    answers = _exchange(together.applyInPandas(forward, _PARCEL), judge, width, slices * split, steps - 1, split, fan_out)
+    return together.cogroup(answers.groupBy("range_no", F.floor(F.col("slice") / split).cast("int").alias("coarse"))
+                            ).applyInPandas(back, _PARCEL)
+
+
 def _blocks_hit(probes: np.ndarray) -> np.ndarray:
     """Windows that occur more than once, at least once as a block."""
     order = np.argsort(probes >> 2, kind="stable")
@@ -131,7 +178,8 @@ def _bits(answers: pd.DataFrame, step: int, values: np.ndarray, slices: int) ->
                            np.zeros(0, bool) for i, n in enumerate(sizes)])
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANGE_ROWS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANGE_ROWS,
+                   fan_out: int = FAN_OUT) -> DataFrame:
     """Cut from each text the words of every ``window``-word run that also starts earlier.
 
     Earlier means a smaller doc_id, or the same one and an earlier start; all
@@ -144,13 +192,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
     ``n_removed`` are replaced.
     """
     ranges = max(1, -(-docs.count() // range_rows))
-    slices = max(1, ranges // 3)
+    slices, steps, split = _route(ranges, fan_out)
+    width = np.uint64 if steps else np.uint32       # finer slices need the whole hash
     # all steps read the same columns, so that the texts are shuffled once for all of them
     docs = docs.drop("n_words", "n_removed")
     texts = with_range(docs, ranges, name="__range").withColumn("__missing", F.col("text").isNull())
 
     def send_blocks(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return _parcels(key[0], _Range(frame, window).probes()[0], slices, 1, np.uint32)
+        return _parcels(key[0], _Range(frame, window).probes()[0], slices, 1, width)
 
     def send_windows(key: tuple, frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if frame.empty:
@@ -180,9 +229,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, range_rows: int = RANG
                          for f in result})
 
     probes = texts.groupBy("__range").applyInPandas(send_blocks, _PARCEL)
-    hits = probes.groupBy("slice").applyInPandas(lambda f: _answer(f, _blocks_hit, np.uint32), _PARCEL)
+    hits = _exchange(probes, _blocks_hit, width, slices, steps, split, fan_out)
     windows = texts.groupBy("__range").cogroup(hits.groupBy("range_no")).applyInPandas(send_windows, _PARCEL)
-    repeats = windows.groupBy("slice").applyInPandas(lambda f: _answer(f, _seen_before, np.uint64), _PARCEL)
+    repeats = _exchange(windows, _seen_before, np.uint64, slices, steps, split, fan_out)
     result = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
     return texts.groupBy("__range").cogroup(
