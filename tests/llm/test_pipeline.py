@@ -24,6 +24,16 @@ def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
         assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
 
 
+def test_missing_languages_are_filled_in(spark):
+    words = {"aa": "kato mira tolu nesa", "bb": "schrum pflang zwerk grost"}
+    docs = documents(spark, [words[x] for x in ("aa", "bb") * 20]).withColumn(
+        "lang", F.when(F.col("doc_id") < 30, F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {i: ("aa", "bb")[i % 2] for i in range(40)}
+    given = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "bb").otherwise(F.col("lang")))
+    assert corpus_pipeline.keep_known_languages(spark, given, "").where("doc_id = 0").first()["lang"] == "bb"
+
+
 def test_only_near_duplicates_are_dropped(spark):
     texts = ["the river runs past a stone house", "clouds over the quiet garden tomorrow", "seven trees walk slowly home",
              "nobody reads the old letters again", "a green boat waits below the bridge"]

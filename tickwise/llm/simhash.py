@@ -26,6 +26,7 @@ SHINGLE = 4                 # words
 DISTANCE = 4                # bits
 SEED = 42
 SLICE_VARIANTS = 2_000_000  # variants a task compares at once
+COMMON = 1000               # a fingerprint is common if more than one in so many rows have it
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
@@ -185,12 +186,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     Rows without a doc_id take part; a group of only such rows has no component_id.
     """
     prints = materialize(add_fingerprints(docs, shingle))
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id"))
+    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own_id"), F.count("*").alias("n_rows"))
     groups = materialize(components(links(prints, distance)))
     first = (groups.join(smallest, groups["node"] == smallest["fingerprint"]).groupBy("root")
              .agg(F.min("own_id").alias("group_id")))
     named = groups.join(first, "root").select(F.col("node").alias("fingerprint"), "group_id")
-    ids = smallest.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "own_id").alias("component_id"))
-    return prints.join(ids, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    ids = materialize(smallest.join(named, "fingerprint", "left").select(
+        "fingerprint", "n_rows", F.coalesce("group_id", "own_id").alias("component_id")))
+    # fewer than COMMON fingerprints can be common, so they can go to the rows instead of gathering them in one task
+    is_common = F.col("n_rows") * COMMON > prints.count()
+    common = F.broadcast(ids.where(is_common).drop("n_rows"))
+    found = prints.join(common, "fingerprint").unionByName(
+        prints.join(common, "fingerprint", "left_anti").join(ids.where(~is_common).drop("n_rows"), "fingerprint"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
