@@ -26,15 +26,18 @@ def unpack(packed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language: NULL or letterless texts.
+    """Drop documents without any language (NULL or letterless texts) and label the unlabelled rest.
 
-    Without a labelled document no language can be told, so every text with a letter stays.
+    A missing ``lang`` becomes the language that the text was found to be in; given ones stay.  Without a labelled
+    document no language can be told, so every text with a letter stays as it is.
     """
     model = languages.learn_languages(docs)
     if not model.languages:
         return docs.where(languages.has_letter())
     found = languages.identify_language(pack(docs), model)
-    return unpack(found.where(F.col("lang_pred") != languages.UNDETERMINED), docs)
+    labelled = F.coalesce(F.col("document.lang"), F.col("lang_pred"))
+    return unpack(found.where(F.col("lang_pred") != languages.UNDETERMINED).withColumn(
+        "document", F.col("document").withField("lang", labelled)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
