@@ -2,7 +2,8 @@
 WITH polls AS (SELECT DISTINCT poll_id, ticker, polled_at, payload FROM quote_polls),
 js AS (SELECT poll_id, ticker, polled_at, CASE WHEN json_valid(payload) THEN payload END AS p FROM polls),
 fields AS (
-    SELECT poll_id, ticker, polled_at, json_extract_string(p, '$.marketState') AS market_state,
+    SELECT poll_id, ticker, polled_at,
+           CASE WHEN json_type(p, '$.marketState') = 'VARCHAR' THEN json_extract_string(p, '$.marketState') END AS market_state,
            CASE WHEN json_type(p, '$.currentPrice') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
                 THEN CAST(json_extract(p, '$.currentPrice') AS DOUBLE) END AS current_price,
            CASE WHEN json_type(p, '$.regularMarketPrice') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')

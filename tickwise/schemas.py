@@ -87,7 +87,7 @@ QUOTE_PAYLOAD = T.StructType([
 
 QUOTE_STATE = T.StructType([
     T.StructField("previousClose", T.DoubleType()),
-    T.StructField("marketState", T.StringType()),
+    T.StructField("marketState", T.VariantType()),      # tells text from numbers
 ])
 
 NEWS_ITEM = T.StructType([

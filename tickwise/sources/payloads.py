@@ -25,9 +25,10 @@ def quote_fields(payload: str = "payload") -> list[Column]:
 
 
 def last_close_fields(payload: str = "payload") -> list[Column]:
-    """The previous close and the market state of a quote payload."""
+    """The previous close and the market state of a quote payload; a state that isn't text is NULL."""
     p = F.from_json(F.col(payload), schemas.QUOTE_STATE)
-    return [p["previousClose"].alias("last_close"), p["marketState"].alias("market_state")]
+    state = F.when(F.schema_of_variant(p["marketState"]) == "STRING", F.variant_get(p["marketState"], "$", "string"))
+    return [p["previousClose"].alias("last_close"), state.alias("market_state")]
 
 
 def parse_quotes(polls: DataFrame) -> DataFrame:
