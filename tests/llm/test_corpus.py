@@ -85,7 +85,7 @@ def test_pieces_equal_the_library_and_decode(docs, none, rows):
     assert pieces.decode_pieces(pieces.encode_pieces(none, path), path).count() == 0
 
 
-@pytest.mark.parametrize(("range_rows", "fan_out"), [(5, 256), (2, 2)])      # the second refines its slices twice
+@pytest.mark.parametrize(("range_rows", "fan_out"), [(5, 4096), (2, 2)])      # the second refines its slices twice
 def test_repeats_are_cut_after_their_first_occurrence(docs, none, rows, range_rows, fan_out):
     window, first, words = 6, {}, {}
     ordered = sorted(((-1 if r[0] is None else r[0]), r[1]) for r in rows if r[1] is not None)
@@ -106,8 +106,8 @@ def test_repeats_are_cut_after_their_first_occurrence(docs, none, rows, range_ro
 
 def test_ranges_send_no_more_parcels_in_a_larger_corpus():
     for ranges in (1, 5, 800, 10_000, 700_000, 10 ** 9):
-        slices, steps, split = repeats._route(ranges, 256)
-        assert max(slices, split) <= 256 and slices * split ** steps >= ranges // 3
+        slices, steps, split = repeats._route(ranges, 4096)
+        assert max(slices, split) <= 4096 and slices * split ** steps >= ranges // 3
 
 
 def test_simhash_groups_are_the_linked_components(spark, none):

@@ -27,7 +27,7 @@ from tickwise.llm.text import WHITESPACE_WORDS, Words, chunks, cover
 
 WINDOW = 20                 # words that make a repeated passage
 RANGE_ROWS = 1500           # documents in a range
-FAN_OUT = 256               # parcels made from a range's hashes in one step
+FAN_OUT = 4096              # parcels made from a range's hashes in one step; each still holds about a hundred
 
 
 class _Range:
