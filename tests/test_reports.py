@@ -3,11 +3,14 @@ and the sinks hold what the documents say."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import write_tables
 from tickwise.operators import alerts as A
 from tickwise.operators import quotes as Q
 from tickwise.operators import watchlist as W
@@ -109,3 +112,15 @@ def test_requests_meet_few_moves_that_are_no_alerts(spark, sf01):
     n = alerts.count()
     assert n and alerts.exceptAll(all_pairs).count() == 0 and n == all_pairs.count()
     assert A._meetings(watch, pairs).count() <= 2 * n
+
+
+def test_alerts_of_one_move_share_an_outbox_row(spark):
+    at = dt.datetime(2025, 3, 3, 12)
+    polls = [(i, "AAA", at + dt.timedelta(hours=i), f'{{"currentPrice": {100 + 10 * (i % 2)}}}') for i in range(20)]
+    requests = [(i, at - dt.timedelta(days=1), "AAA", True, True, 2.0, "desk@mail.example") for i in range(300)]
+    root, box = write_tables(spark, {"quote_polls": polls, "run_requests": requests}), tempfile.mkdtemp() + "/outbox"
+    assert market.alert_outbox(spark, root, box).distinct().count() == 19 * 300
+    assert spark.read.parquet(box).count() <= 19 * 2
+    write_tables(spark, {"run_requests": [*requests, (300, at, "AAA", True, True, 2.0, "ops@mail.example")]}, root)
+    again = market.alert_outbox(spark, root, box)       # only the new request's alerts are added
+    assert again.count() == again.select("message_id").distinct().count() == 19 * 300 + 18
