@@ -124,3 +124,16 @@ def test_alerts_of_one_move_share_an_outbox_row(spark):
     write_tables(spark, {"run_requests": [*requests, (300, at, "AAA", True, True, 2.0, "ops@mail.example")]}, root)
     again = market.alert_outbox(spark, root, box)       # only the new request's alerts are added
     assert again.count() == again.select("message_id").distinct().count() == 19 * 300 + 18
+
+
+def test_a_recipient_meets_each_move_once(spark):
+    at = dt.datetime(2025, 3, 3, 12)
+    polls = [(i, "AAA", at + dt.timedelta(hours=i), f'{{"currentPrice": {100 + i % 3}}}') for i in range(30)]
+    requests = [(i, at + dt.timedelta(hours=i // 2), "AAA", True, True, (3.0, 1.5, 0.5, 2.5)[i % 4],
+                 "desk@mail.example, ops@mail.example,desk@mail.example") for i in range(40)]
+    root = write_tables(spark, {"quote_polls": polls, "run_requests": requests})
+    watch = W.watchlists(tables.run_requests(spark, root))
+    pairs = A.time_ordered_pairs(Q.resolved_quotes(tables.quote_polls(spark, root)))
+    want = A.request_alerts(watch, pairs).select("poll_id").distinct().count()
+    got = A.recipient_alerts(watch, pairs)
+    assert want and got.count() == got.select("recipient", "poll_id").distinct().count() == 2 * want
