@@ -4,12 +4,14 @@ them from its checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import write_tables
 from tests.oracle import assert_same
 from tickwise.functions.polarity import load_lexicon
 from tickwise.operators import alerts as A
@@ -122,6 +124,18 @@ def test_realtime_outbox_survives_restart_without_repeats(spark, sf01, work):
     assert_same(got, want)
 
 
+def test_realtime_alerts_of_one_move_share_an_outbox_row(spark, work):
+    from tickwise.operators import watchlist as W
+    from tickwise.plans.streams import REALTIME_MESSAGES, start_request_alerts
+    at = dt.datetime(2025, 3, 3, 12)
+    polls = [(i, "AAA", at + dt.timedelta(hours=i), f'{{"currentPrice": {100 + 10 * (i % 2)}}}') for i in range(20)]
+    requests = [(i, at - dt.timedelta(days=1), "AAA", True, True, 2.0, None) for i in range(50)]
+    root = write_tables(spark, {"quote_polls": polls, "run_requests": requests})
+    start_request_alerts(spark, root, W.watchlists(tables.run_requests(spark, root)), f"{work}/box", f"{work}/ckpt", DRAIN)
+    assert sinks.read_outbox(spark, f"{work}/box", REALTIME_MESSAGES).count() == 19 * 50
+    assert spark.read.parquet(f"{work}/box").count() == 19
+
+
 def test_report_refresh_writes_one_report_set_per_cycle(spark, sf01, work):
     from tickwise.plans.streams import start_report_refresh
     staged = land_in_parts(tables.quote_polls(spark, sf01), "poll_id", 2, work, "quote_polls")
