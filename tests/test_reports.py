@@ -74,6 +74,15 @@ def test_dashboard_tables(spark, sf01):
     assert all(v > 0 for v in counts.values())
 
 
+def test_daily_run_does_not_read_its_archive_back(spark):
+    at = dt.datetime(2025, 3, 3, 12)
+    root = write_tables(spark, {"run_requests": [(1, at, "AAA", True, False, None, "desk@mail.example")], **{
+        t: [] for t in ("bar_downloads", "quote_polls", "news_feeds", "sentiment_lexicon")}})
+    status = report.daily_report_run(spark, root)
+    assert [(r["request_id"], r["run"], r["emailed"]) for r in status.collect()] == [(1, "20250303_1200", True)]
+    assert not [f for f in status.inputFiles() if "/archive/" in f]
+
+
 def test_daily_run_status(spark, sf01):
     status = report.daily_report_run(spark, sf01).toPandas()
     assert len(status) == spark.read.parquet(f"{sf01}/run_requests.parquet").count()
