@@ -147,3 +147,12 @@ def test_dropping_copies_leaves_other_tables(spark, monkeypatch):
     assert copy.count() == 5
     session.drop_copies(spark)
     assert not session.exists(spark, path) and session.exists(spark, kept)
+
+
+def test_archive_is_written_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="tickwise-archive-") + "/a"
+    at = dt.datetime(2024, 1, 1, 9, 30)
+    docs = spark.createDataFrame([(i, at + dt.timedelta(minutes=i)) for i in range(40)], "request_id long, requested_at timestamp")
+    sinks.write_archive(docs, path)
+    files = [f.rsplit("/", 1)[1] for f in spark.read.parquet(path).inputFiles()]
+    assert len(files) == 40 and len({f[:10] for f in files}) > 2        # part-00000 names its task
